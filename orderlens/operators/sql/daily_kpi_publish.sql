@@ -1,0 +1,68 @@
+-- rows of each KPI in the daily set
+SELECT 'delayed_order_lines' AS kpi, (SELECT count(*) FROM (
+SELECT i.order_id, i.seller_id, i.shipping_limit_date, i.price, i.freight_value, i.product_id,
+       p.product_category_name, o.customer_id, o.order_status, o.order_purchase_timestamp,
+       o.order_delivered_carrier_date, o.order_delivered_customer_date,
+       o.order_estimated_delivery_date
+FROM order_items i
+JOIN shop_orders o ON i.order_id = o.order_id
+JOIN products p ON i.product_id = p.product_id
+WHERE i.shipping_limit_date < o.order_delivered_carrier_date
+) q0) AS row_count
+UNION ALL
+SELECT 'delivery_time_by_state' AS kpi, (SELECT count(*) FROM (
+SELECT g.geolocation_state AS state,
+       CAST(avg(CAST(date_diff('day', CAST(o.order_approved_at AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER)) AS DOUBLE) AS avg_delivery_time
+FROM shop_orders o
+JOIN shop_customers c ON o.customer_id = c.customer_id
+JOIN geolocation g ON c.customer_zip_code_prefix = g.geolocation_zip_code_prefix
+GROUP BY g.geolocation_state
+ORDER BY avg_delivery_time ASC NULLS FIRST, state
+) q1) AS row_count
+UNION ALL
+SELECT 'order_completion_rate' AS kpi, (SELECT count(*) FROM (
+SELECT count(*) AS total_count,
+       count(*) FILTER (WHERE order_status = 'delivered') AS completed_count,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE order_status = 'delivered') AS DOUBLE)
+                 / CAST(count(*) AS DOUBLE) * 100 END AS order_completion_rate
+FROM shop_orders
+) q2) AS row_count
+UNION ALL
+SELECT 'avg_shipping_time' AS kpi, (SELECT count(*) FROM (
+SELECT CAST(avg(CAST(date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER)) AS DOUBLE) AS avg_shipping_time
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+WHERE o.order_status = 'delivered'
+) q3) AS row_count
+UNION ALL
+SELECT 'supplier_lead_time' AS kpi, (SELECT count(*) FROM (
+SELECT i.seller_id, CAST(avg(CAST(date_diff('day', CAST(i.shipping_limit_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS INTEGER)) AS DOUBLE) AS avg_lead_time
+FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+WHERE o.order_status = 'delivered'
+GROUP BY i.seller_id
+) q4) AS row_count
+UNION ALL
+SELECT 'churn_rate_by_state' AS kpi, (SELECT count(*) FROM (
+WITH cutoff AS (
+  SELECT CAST(CAST(CAST(max(order_purchase_timestamp) AS DATE) - INTERVAL 180 DAY AS DATE) AS TIMESTAMP) AS t
+  FROM shop_orders),
+span AS (SELECT customer_id, max(order_purchase_timestamp) AS last_order_date
+         FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT g.geolocation_state AS state, count(*) AS num_customers,
+       CAST(sum(CASE WHEN s.last_order_date < (SELECT t FROM cutoff) THEN 1 ELSE 0 END) AS DOUBLE)
+         / CAST(count(*) AS DOUBLE) * 100 AS churn_rate
+FROM span s
+JOIN shop_customers c ON s.customer_id = c.customer_id
+JOIN geolocation g ON c.customer_zip_code_prefix = g.geolocation_zip_code_prefix
+GROUP BY g.geolocation_state
+ORDER BY churn_rate DESC NULLS LAST, state
+) q5) AS row_count
+UNION ALL
+SELECT 'customer_lifetime_value' AS kpi, (SELECT count(*) FROM (
+SELECT c.customer_unique_id, CAST(sum(pay.payment_value) AS DOUBLE) AS lifetime_value
+FROM order_payments pay
+JOIN shop_orders o ON pay.order_id = o.order_id
+JOIN shop_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_unique_id
+ORDER BY lifetime_value DESC, c.customer_unique_id
+) q6) AS row_count
