@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,33 +33,40 @@ def bucket_of(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its Hadoop filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The current rows of the table at ``path`` (empty with ``schema`` when absent)."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
+    if not exists(spark, path):
         if schema is None:
-            raise
+            raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop(BUCKET)
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-               buckets: int = 32) -> None:
+               buckets: int = 32, bucket_by: list[str] | None = None) -> None:
     """Upsert ``updates`` into the keyed table at ``path`` (created on first use).
 
     Within the batch one row per key is kept; that row replaces any
-    existing row with an equal key (NULL keys compare equal).
+    existing row with an equal key (NULL keys compare equal).  Rows are
+    bucketed by ``bucket_by`` (a prefix of the key, default the whole key),
+    so readers that know those columns can prune buckets.
     """
     ensure_checkpoint_dir(spark)
-    batch = updates.dropDuplicates(keys).withColumn(BUCKET, bucket_of(keys, buckets))
+    batch = updates.dropDuplicates(keys).withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    # evaluate the batch exactly once (a streaming micro-batch must not be recomputed)
+    batch = batch.checkpoint(eager=True)
     touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())  # at most `buckets`
     if not touched:
         return
-    try:
+    if exists(spark, path):
         current = spark.read.parquet(path)
-    except AnalysisException:
-        current = None
-    if current is not None:
         kept = current.where(F.col(BUCKET).isin(touched)).select(*batch.columns)
         same_key = reduce(lambda a, b: a & b,
                           [kept[k].eqNullSafe(batch[k]) for k in keys])
