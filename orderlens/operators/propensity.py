@@ -37,6 +37,13 @@ def fit_churn_model(features: DataFrame, max_iter: int = 200):
     return lr.fit(train)
 
 
+def load_churn_model(path: str):
+    """A churn model kept by :func:`fit_churn_model`'s caller."""
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    return LogisticRegressionModel.load(path)
+
+
 def score_churn(model, features: DataFrame) -> DataFrame:
     """Key columns, the label and ``churn_probability`` for every row of the churn table."""
     from pyspark.ml.functions import vector_to_array

@@ -48,4 +48,5 @@ def churn_propensity_model(spark: SparkSession, root: str, as_of: _dt.date | str
     model = propensity.fit_churn_model(table)
     target = model_dir or scratch_folder(spark, "models/churn_propensity_model")
     model.write().save(f"{target}/model")
-    return propensity.score_churn(model, table)
+    # score with the kept model: the in-memory one also carries its training summary
+    return propensity.score_churn(propensity.load_churn_model(f"{target}/model"), table)
