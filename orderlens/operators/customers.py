@@ -170,3 +170,25 @@ def customer_features(customers: DataFrame, orders: DataFrame, items: DataFrame,
                     F.datediff(as_of_date(as_of), day("last")).alias("recency"),
                     "frequency")
             .orderBy(F.desc_nulls_last("total_orders"), "customer_unique_id"))
+
+
+def payment_type_mix(payments: DataFrame) -> DataFrame:
+    """Per payment type over distinct payments: count, orders, exact value, value share, installments.
+
+    Payments are distinct by ``(order_id, payment_sequential)``; the share
+    is the type's exact value over the exact value of all payments, times 100.
+    """
+    pays = (payments.select("order_id", "payment_sequential", "payment_type",
+                            "payment_installments", "payment_value")
+            .dropDuplicates(["order_id", "payment_sequential"]))
+    total = pays.agg(F.sum("payment_value")).scalar()
+    return (pays.groupBy("payment_type")
+            .agg(F.count(F.lit(1)).alias("payment_count"),
+                 F.countDistinct("order_id").alias("order_count"),
+                 F.sum("payment_value").alias("_v"),
+                 F.avg("payment_installments").cast("double").alias("avg_installments"))
+            .select("payment_type", "payment_count", "order_count",
+                    F.col("_v").cast("double").alias("total_value"),
+                    (F.try_divide(F.col("_v").cast("double"), total.cast("double")) * F.lit(100.0))
+                    .alias("value_share"),
+                    "avg_installments"))

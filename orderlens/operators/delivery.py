@@ -194,3 +194,24 @@ def review_score_by_delivery_delay(reviews: DataFrame, orders: DataFrame) -> Dat
     return (scored.groupBy(bucket.alias("delivery_bucket"))
             .agg(F.count(F.lit(1)).alias("review_count"),
                  F.avg("review_score").cast("double").alias("avg_review_score")))
+
+
+def delivery_estimate_error_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: how far deliveries land from the promised day.
+
+    Over distinct delivered orders with a delivery date, grouped by the
+    account's own state: order count, mean calendar days from the estimated
+    to the actual delivery day (negative when early), orders delivered after
+    the estimated day and their percentage.
+    """
+    delivered = orders.where(is_delivered() & F.col("order_delivered_customer_date").isNotNull())
+    uniq = distinct_orders(delivered, "customer_id", "order_delivered_customer_date",
+                           "order_estimated_delivery_date")
+    timed = uniq.select("customer_id", days_between("order_delivered_customer_date",
+                                                    "order_estimated_delivery_date").alias("d"))
+    return (timed.join(customers.select("customer_id", "customer_state"), "customer_id")
+            .groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.avg("d").cast("double").alias("avg_days_after_estimate"),
+                 count_where(F.col("d") > 0).alias("late_orders"))
+            .withColumn("late_rate", percent(F.col("late_orders"), F.col("order_count"))))

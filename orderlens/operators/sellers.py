@@ -67,3 +67,21 @@ def top_sellers_by_lead_time(lead_times: DataFrame, k: int = 10) -> DataFrame:
     top = lead_times.where(F.col("avg_lead_time").isNotNull()).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "seller_id", "avg_lead_time")
+
+
+def seller_state_lead_time(items: DataFrame, orders: DataFrame, sellers_table: DataFrame) -> DataFrame:
+    """Supplier lead time rolled up to the seller's own state.
+
+    Same pairs as the per-seller lead time (every line of a delivered order,
+    copies included), joined to the seller directory; per seller state the
+    number of pairs and the mean of the non-NULL deadline-to-delivery days.
+    Lines of sellers missing from the directory drop out.
+    """
+    delivered = orders.where(F.col("order_status") == F.lit("delivered")).select(
+        "order_id", "order_delivered_customer_date")
+    pairs = items.select("order_id", "seller_id", "shipping_limit_date").join(delivered, "order_id")
+    days = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("shipping_limit_date"))
+    return (pairs.join(sellers_table.select("seller_id", "seller_state"), "seller_id")
+            .groupBy("seller_state")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.avg(days).cast("double").alias("avg_lead_time")))

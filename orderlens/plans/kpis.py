@@ -314,3 +314,20 @@ def delivery_time_quantiles_by_state(spark: SparkSession, root: str) -> DataFram
 def approx_persons_by_state(spark: SparkSession, root: str) -> DataFrame:
     (custs,) = _t(spark, root, "shop_customers")
     return regional.approx_persons_by_state(custs)
+
+
+# --- additional delivery and payment reports ----------------------------------
+
+def delivery_estimate_error_by_state(spark: SparkSession, root: str) -> DataFrame:
+    orders, custs = _t(spark, root, "shop_orders", "shop_customers")
+    return delivery.delivery_estimate_error_by_state(orders, custs)
+
+
+def seller_state_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    items, orders, sellers_table = _t(spark, root, "order_items", "shop_orders", "sellers")
+    return sellers.seller_state_lead_time(items, orders, sellers_table)
+
+
+def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    (payments,) = _t(spark, root, "order_payments")
+    return customers.payment_type_mix(payments)

@@ -7,6 +7,7 @@ import pytest
 from oracle import duck, rows_of_duck, rows_of_spark, same_rows
 from orderlens.operators import reference_sql, reference_sql_names
 from orderlens.plans import kpis, models, pipelines
+from orderlens.streaming import jobs as streams
 from conftest import data_dir
 
 
@@ -15,6 +16,9 @@ def job(name):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
+    fn = getattr(streams, f"run_{name}", None)
+    if callable(fn):
+        return fn
     raise LookupError(name)
 
 
