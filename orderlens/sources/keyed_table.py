@@ -1,35 +1,42 @@
 """A persistent Parquet table kept unique by key, updated by upserts.
 
-Rows are spread over a fixed number of hash buckets of the key, stored as
-Hive-style partitions (``_bucket=<n>``).  A merge rewrites only the buckets
-its batch touches: it reads those buckets, drops the rows whose key the
-batch brings again, adds the batch rows, cuts the lineage with a reliable
-checkpoint and replaces just those partitions with Spark's dynamic
-partition overwrite.  A key lives in exactly one bucket, so:
+Rows are stored as Hive-style partitions ``_cluster=<c>/_bucket=<b>``: an
+optional coarse cluster value derived from the row (for orders, their
+purchase month, which never changes for an order) and a hash bucket of the
+key.  A merge rewrites only the partitions its batch touches: it reads
+those partitions, drops the rows whose key the batch brings again, adds
+the batch rows, cuts the lineage with a reliable checkpoint and replaces
+just those partitions with Spark's dynamic partition overwrite.  A key
+lives in exactly one partition, so:
 
 * merging the same batch twice leaves the table unchanged;
 * batches merged in any order give the same table when equal keys carry
   equal rows;
-* a stopped merge can simply be run again: each bucket is rebuilt from
+* a stopped merge can simply be run again: each partition is rebuilt from
   its current content plus the batch, which never duplicates a key.
 
-Work per merge grows with the touched buckets, not with the whole table.
+Work per merge grows with the touched partitions, not with the table.
+Batches of recent rows touch only recent clusters, so choose the cluster
+column so that updates concentrate, and enough buckets that one
+partition stays a few hundred megabytes.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
+CLUSTER = "_cluster"
+HIDDEN = (CLUSTER, BUCKET)
 
 
-def bucket_of(keys: list[str], buckets: int) -> F.Column:
+def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
@@ -46,28 +53,46 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType | None = Non
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.parquet(path).drop(*HIDDEN)
+
+
+def _touched_filter(touched: list[tuple[str, int]]) -> Column:
+    """Partition filter selecting exactly the touched (cluster, bucket) pairs."""
+    by_cluster: dict[str, list[int]] = {}
+    for cluster, bucket in touched:
+        by_cluster.setdefault(cluster, []).append(bucket)
+    terms = [(F.col(CLUSTER) == F.lit(c)) & F.col(BUCKET).isin(bs) for c, bs in by_cluster.items()]
+    return reduce(lambda a, b: a | b, terms)
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-               buckets: int = 32, bucket_by: list[str] | None = None) -> None:
+               buckets: int = 32, bucket_by: list[str] | None = None,
+               cluster_by: Column | None = None) -> None:
     """Upsert ``updates`` into the keyed table at ``path`` (created on first use).
 
     Within the batch one row per key is kept; that row replaces any
     existing row with an equal key (NULL keys compare equal).  Rows are
     bucketed by ``bucket_by`` (a prefix of the key, default the whole key),
-    so readers that know those columns can prune buckets.
+    so readers that know those columns can prune buckets.  ``cluster_by``
+    is an expression over the row that must be the same for every version
+    of a key (for example the month of an immutable timestamp).
     """
     ensure_checkpoint_dir(spark)
-    batch = updates.dropDuplicates(keys).withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
+    # a letter prefix keeps partition discovery from reading clusters as dates or numbers
+    cluster = (F.concat(F.lit("c"), F.coalesce(cluster_by.cast("string"), F.lit("none")))
+               if cluster_by is not None else F.lit("all"))
+    batch = (updates.dropDuplicates(keys)
+             .withColumn(CLUSTER, cluster)
+             .withColumn(BUCKET, bucket_of(bucket_by or keys, buckets)))
     # evaluate the batch exactly once (a streaming micro-batch must not be recomputed)
     batch = batch.checkpoint(eager=True)
-    touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())  # at most `buckets`
+    # one row per touched partition: bounded by clusters x buckets
+    touched = [(r[0], r[1]) for r in batch.select(CLUSTER, BUCKET).distinct().collect()]
     if not touched:
         return
     if exists(spark, path):
         current = spark.read.parquet(path)
-        kept = current.where(F.col(BUCKET).isin(touched)).select(*batch.columns)
+        kept = current.where(_touched_filter(touched)).select(*batch.columns)
         same_key = reduce(lambda a, b: a & b,
                           [kept[k].eqNullSafe(batch[k]) for k in keys])
         kept = kept.join(batch.select(*keys), same_key, "left_anti")
@@ -75,5 +100,5 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[st
     else:
         rebuilt = batch
     staged = rebuilt.checkpoint(eager=True)
-    (staged.repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    (staged.repartition(CLUSTER, BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(CLUSTER, BUCKET).parquet(path))

@@ -35,7 +35,7 @@ from orderlens.functions import day, days_between
 from orderlens.operators.delivery import DELAYED_LINE_COLUMNS
 from orderlens.operators.enrich import late_to_carrier
 from orderlens.session import ensure_checkpoint_dir, scratch_folder
-from orderlens.sources.keyed_table import BUCKET, bucket_of, merge_into, read_keyed
+from orderlens.sources.keyed_table import BUCKET, HIDDEN, bucket_of, merge_into, read_keyed
 from orderlens.sources.schema import struct_type
 from orderlens.sources.tables import read_table, table_path
 
@@ -249,7 +249,8 @@ def lifetime_value_batch(spark: SparkSession, batch: DataFrame, owners: DataFram
     if not touched:
         return
     # partition pruning: only the buckets holding these persons' orders are read
-    stored = spark.read.parquet(payments_path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    stored = (spark.read.parquet(payments_path).where(F.col(BUCKET).isin(touched))
+              .drop(*HIDDEN))
     values = (stored.join(their_orders, "order_id")
               .groupBy("customer_unique_id")
               .agg(F.sum("payment_value").cast("double").alias("lifetime_value")))

@@ -21,7 +21,7 @@ def test_batches_in_any_order_and_repeated_give_one_row_per_key(spark, scratch):
     late = orders.where(F.col("order_purchase_timestamp") >= "2022-06-01")
     schema = struct_type("shop_orders")
     a = pipelines.merge_batches(spark, [early, late, early], os.path.join(scratch, "a"),
-                                ["order_id"], schema)
+                                ["order_id"], schema, cluster_by=pipelines.order_cluster())
     b = pipelines.merge_batches(spark, [late, early], os.path.join(scratch, "b"),
                                 ["order_id"], schema)
     expected = orders.dropDuplicates(["order_id"])
