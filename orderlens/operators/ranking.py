@@ -25,14 +25,18 @@ def _bucket_of(value: Column, bounds: list) -> Column:
     return expr
 
 
-def quantile_bounds(df: DataFrame, columns: list[str], buckets: int | None = None) -> dict[str, list]:
-    """Approximate bucket bounds for each column, from one pass over ``df``.
+def quantile_bounds(df: DataFrame, columns: list[str], rows_per_bucket: int = 1_000_000,
+                    max_buckets: int | None = None) -> dict[str, list]:
+    """Approximate bucket bounds for each column, sized to the data.
 
-    Returns at most ``buckets - 1`` distinct bounds per column (default: the
-    shuffle partition count), so each bucket's window partition holds a
-    similar share of the rows.
+    One bucket per ``rows_per_bucket`` rows (at most ``max_buckets``,
+    default the shuffle partition count), so each bucket's window
+    partition holds a bounded share of the rows; small inputs get a single
+    bucket and no quantile pass at all.
     """
-    nb = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cap = max_buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = df.count()
+    nb = min(cap, max(1, -(-rows // rows_per_bucket)))
     if nb <= 1:
         return {c: [] for c in columns}
     probs = [i / nb for i in range(1, nb)]

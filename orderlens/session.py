@@ -74,7 +74,7 @@ def recommended_settings(input_bytes: int, executor_cores: int = 4,
     execution coalesces small ones; skewed partitions are split by the
     adaptive skew-join rule.  Returned as strings for ``SparkSession.builder.config``.
     """
-    partitions = max(executor_cores * 2, int(input_bytes * 3 // target_partition_bytes))
+    partitions = min(100_000, max(executor_cores * 2, int(input_bytes // target_partition_bytes)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -12,11 +12,9 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 from conftest import data_dir
 from oracle import rows_of_spark
-from orderlens.operators import churn, customers, delivery
 from orderlens.plans import kpis
 from orderlens.sources.tables import load_tables
 from orderlens.streaming import jobs as S
