@@ -151,17 +151,22 @@ NOTEBOOK_KPIS = ("delayed_order_lines", "avg_shipping_time", "revenue_by_custome
 
 def publish_kpis(spark: SparkSession, tables: Mapping[str, DataFrame], out_root: str,
                  names: Sequence[str] = DAILY_KPIS, days: int = 180,
-                 below_score: int = 3) -> DataFrame:
+                 below_score: int = 3, concurrent: int = 4) -> DataFrame:
     """Compute each named KPI from the loaded tables and write it as CSV under ``out_root``.
 
     One application and one set of table definitions serve every KPI;
     each KPI is evaluated once, by its write, which also counts its rows.
-    Returns ``(kpi, row_count)``.
+    The KPIs are independent, so up to ``concurrent`` writes are submitted
+    at once and their stages share the executors.  Returns ``(kpi, row_count)``.
     """
-    counts = []
-    for name in names:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(name: str) -> tuple[str, int]:
         df = KPI_BUILDERS[name](tables, days, below_score)
-        counts.append((name, export_csv(df, f"{out_root.rstrip('/')}/{name}")))
+        return name, export_csv(df, f"{out_root.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        counts = list(pool.map(write, names))
     return spark.createDataFrame(counts, KPI_COUNT_SCHEMA)
 
 

@@ -160,3 +160,14 @@ def test_doubling_the_directory_doubles_counts_and_keeps_rates(spark):
     for s in a:
         assert b[s][1] == 2 * a[s][1]
         assert b[s][2] == pytest.approx(a[s][2])
+
+
+def test_registered_views_answer_sql(spark):
+    from orderlens.sources.tables import register_views
+
+    t = load_tables(spark, data_dir("sf0.001"), tables=["shop_orders", "order_items"])
+    names = register_views(t, prefix="shop_view_")
+    assert names == ["shop_view_shop_orders", "shop_view_order_items"]
+    n = spark.sql("SELECT count(*) FROM shop_view_order_items i JOIN shop_view_shop_orders o "
+                  "ON i.order_id = o.order_id").first()[0]
+    assert n == t["order_items"].join(t["shop_orders"], "order_id").count()
