@@ -4,9 +4,10 @@ Two identities exist: the *account* (``customer_id``, what orders carry)
 and the *person* (``customer_unique_id``, who may own several accounts).
 Money is summed exactly as decimal and returned as double.  Wherever a
 measure is additive, lines or payments are pre-aggregated per order
-before they are joined to orders, so the joins move one row per order and
-re-sent order copies still multiply the totals exactly as a join of raw
-rows would.
+before they are joined to orders, and per account before they meet the
+customers table, so each join moves one row per order or per account and
+orders are shuffled once; re-sent order copies still multiply the totals
+exactly as a join of raw rows would.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ def revenue_by_customer_category(items: DataFrame, orders: DataFrame, products:
              .join(products.select("product_id", "product_category_name"), "product_id")
              .groupBy("order_id", "product_category_name")
              .agg(F.sum("price").alias("price_sum")))
-    owners = (orders.select("order_id", "customer_id")
-              .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
-    return (lines.join(owners, "order_id")
+    per_account = (lines.join(orders.select("order_id", "customer_id"), "order_id")
+                   .groupBy("customer_id", "product_category_name")
+                   .agg(F.sum("price_sum").alias("price_sum")))
+    return (per_account.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
             .groupBy("customer_unique_id", "product_category_name")
             .agg(F.sum("price_sum").cast("double").alias("total_revenue"))
             .orderBy(F.desc("total_revenue"), "customer_unique_id",
@@ -55,9 +57,9 @@ def customer_lifetime_value(orders: DataFrame, payments: DataFrame, customers: D
     ``order_id`` already in place for the join to orders.
     """
     paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
-    owners = (orders.select("order_id", "customer_id")
-              .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
-    return (paid.join(owners, "order_id")
+    per_account = (paid.join(orders.select("order_id", "customer_id"), "order_id")
+                   .groupBy("customer_id").agg(F.sum("paid").alias("paid")))
+    return (per_account.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
             .groupBy("customer_unique_id")
             .agg(F.sum("paid").cast("double").alias("lifetime_value"))
             .orderBy(F.desc("lifetime_value"), "customer_unique_id"))
@@ -82,10 +84,10 @@ def customer_purchase_behavior(customers: DataFrame, orders: DataFrame, items: D
     the mean line price; any status, freight excluded.  Sorted by
     ``total_orders`` descending, then person.
     """
-    per_order = _lines_per_order(items)
-    owners = (orders.select("order_id", "customer_id")
-              .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
-    agg = (per_order.join(owners, "order_id")
+    per_account = (_lines_per_order(items).join(orders.select("order_id", "customer_id"), "order_id")
+                   .groupBy("customer_id")
+                   .agg(F.sum("n_lines").alias("n_lines"), F.sum("price_sum").alias("price_sum")))
+    agg = (per_account.join(customers.select("customer_id", "customer_unique_id"), "customer_id")
            .groupBy("customer_unique_id")
            .agg(F.sum("n_lines").alias("total_orders"),
                 F.sum("price_sum").alias("spent")))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from orderlens.operators import churn, customers, delivery, quality, regional
 from orderlens.plans.kpis import kpi_folder
-from orderlens.session import output_root, scratch_folder
+from orderlens.session import ensure_checkpoint_dir, output_root, scratch_folder
 from orderlens.sources.export import export_csv, read_csv
 from orderlens.sources.keyed_table import merge_into, read_keyed
 from orderlens.sources.landing import land_tables
@@ -57,7 +57,9 @@ def orders_validation_quarantine(spark: SparkSession, root: str,
                                  out_root: str | None = None) -> DataFrame:
     """Validate orders: publish the clean table and the quarantine, return the reason report."""
     t = load_tables(spark, root, tables=["shop_orders", "shop_customers"])
-    flagged = quality.flag_orders(t["shop_orders"], t["shop_customers"])
+    ensure_checkpoint_dir(spark)
+    # the flagged rows feed three outputs: join orders to customers once
+    flagged = quality.flag_orders(t["shop_orders"], t["shop_customers"]).checkpoint()
     clean, quarantine = quality.clean_and_quarantine(flagged)
     target = out_root or f"{output_root(spark)}/validated"
     clean.write.mode("overwrite").parquet(f"{target}/clean_orders")
