@@ -4,9 +4,9 @@
     python -m orderlens analysis --input hdfs:///raw     --output hdfs:///analysis
     python -m orderlens land    --input file:///data/csv --output s3a://bucket/landing --format csv
 
-Submit with ``spark-submit -m``-style launchers or run in a driver with
-PySpark installed; the Spark master and resources come from the usual
-``spark-submit`` options or ``spark-defaults.conf``.
+Run it with ``spark-submit orderlens/__main__.py ...`` or ``python -m orderlens``
+where PySpark is installed; the Spark master and resources come from the
+usual ``spark-submit`` options or ``spark-defaults.conf``.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Declared column contract of the nine raw marketplace tables.
+"""Declared column schema of the nine raw marketplace tables.
 
 Each table lists the columns the library relies on, in the order the
 extracts deliver them, with the Spark type they are bound to.  Files may

@@ -3,7 +3,7 @@
 Tables live under one storage root (``file://``, ``hdfs://``, ``s3a://`` or
 any other Hadoop URI), one Parquet file or folder per table named
 ``<table>.parquet``, or one headed CSV per table named ``<table>.csv``.
-Columns are bound by name and cast to the declared contract in
+Columns are bound by name and cast to the declared schema in
 :mod:`orderlens.sources.schema`; extra columns pass through in place.
 """
 
@@ -39,7 +39,7 @@ def bind(df: DataFrame, table: str) -> DataFrame:
     """Bind ``df`` to the declared columns of ``table`` by name.
 
     Declared columns are cast to their declared types in place; columns the
-    contract does not name keep their position and value.  A missing
+    schema does not name keep their position and value.  A missing
     declared column raises :class:`MissingColumnError`.
     """
     declared = dict(TABLES[table])
@@ -86,7 +86,7 @@ def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet")
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet",
                 tables: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """Load the marketplace tables under ``root``, each bound to its contract.
+    """Load the marketplace tables under ``root``, each bound to its declared schema.
 
     The result maps table name to a lazy DataFrame; nothing is read until a
     query runs, and each query prunes the columns it needs.
