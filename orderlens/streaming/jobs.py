@@ -229,21 +229,31 @@ LTV_SCHEMA = T.StructType([T.StructField("customer_unique_id", T.StringType()),
 PAYMENT_KEYS = ["order_id", "payment_sequential"]
 
 
-def lifetime_value_batch(spark: SparkSession, batch: DataFrame, owners: DataFrame,
-                         payments_path: str, ltv_path: str, buckets: int = 32) -> None:
+def lifetime_value_batch(spark: SparkSession, batch: DataFrame, orders: DataFrame,
+                         customers: DataFrame, payments_path: str, ltv_path: str,
+                         buckets: int = 32) -> None:
     """Fold one batch of payments into the payment table and the per-person value table.
 
     Payments are upserted by ``(order_id, payment_sequential)``, so re-sent
     copies and replayed batches count once.  The persons the batch touches
-    are then recomputed exactly from their accounts' stored payments (only
-    the payment buckets holding their orders are read) and upserted by
-    person, which keeps every step idempotent.
+    are then recomputed exactly from all stored payments of all their
+    accounts' orders and upserted by person, which keeps every step
+    idempotent.  The static tables are only narrowed by semi-joins with
+    the batch's few keys (order ids, then accounts, then persons), so a
+    batch scans them without shuffling them, and only the payment buckets
+    holding the affected orders are read.
     """
     merge_into(spark, batch.select("order_id", "payment_sequential", "payment_value"),
                payments_path, PAYMENT_KEYS, buckets, bucket_by=["order_id"])
-    persons = (batch.select("order_id").distinct().join(owners, "order_id")
+    batch_orders = batch.select("order_id").distinct()
+    accounts = (orders.join(batch_orders, "order_id", "left_semi")
+                .select("customer_id").distinct())
+    persons = (customers.join(accounts, "customer_id", "left_semi")
                .select("customer_unique_id").distinct())
-    their_orders = owners.join(persons, "customer_unique_id", "left_semi")
+    owned = customers.join(persons, "customer_unique_id", "left_semi")
+    their_orders = (orders.join(owned, "customer_id")
+                    .select("order_id", "customer_unique_id").distinct())
+    their_orders = their_orders.checkpoint(eager=True)  # read twice below
     touched = sorted(r[0] for r in their_orders.select(
         bucket_of(["order_id"], buckets).alias("b")).distinct().collect())  # at most `buckets`
     if not touched:
@@ -268,11 +278,9 @@ def run_lifetime_value_upsert_stream(spark: SparkSession, root: str,
     orders = read_table(spark, root, "shop_orders").select("order_id", "customer_id")
     customers = read_table(spark, root, "shop_customers").select("customer_id",
                                                                   "customer_unique_id")
-    owners = orders.dropDuplicates(["order_id"]).join(customers, "customer_id").select(
-        "order_id", "customer_unique_id")
 
     def fold(batch: DataFrame, _epoch: int) -> None:
-        lifetime_value_batch(spark, batch, owners, payments_path, ltv_path, buckets)
+        lifetime_value_batch(spark, batch, orders, customers, payments_path, ltv_path, buckets)
 
     query = (table_stream(spark, root, "order_payments").writeStream.foreachBatch(fold)
              .option("checkpointLocation", folders.checkpoint).trigger(availableNow=True).start())
