@@ -54,19 +54,44 @@ def raw_table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _hashable(df: DataFrame) -> list[F.Column]:
+    """Columns for a row hash in which values that group as equal hash as equal.
+
+    Grouping treats 0.0 and -0.0, and every NaN, as one value; the hash
+    would not, so floating columns are normalised first.
+    """
+    out = []
+    for name, dtype in df.dtypes:
+        c = F.col(f"`{name}`")
+        if dtype in ("double", "float"):
+            c = (F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c))
+        out.append(c)
+    return out
+
+
 def repeated_rows(name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows (NULLs equal) and distinct non-NULL first-column values of a table.
 
-    One grouping by all columns yields both the row count (sum of group
-    sizes) and the distinct row count (number of groups); the first-column
-    count is taken over the groups, which are already far fewer than rows.
+    Distinct rows are counted exactly in two steps so that whole rows (with
+    long free text) are not shuffled: rows are first counted per 64-bit
+    row hash, a shuffle of eight bytes per row; a hash seen once is one
+    distinct row; only rows whose hash repeats (re-sent copies, or the rare
+    collision) are compared in full.  The two extra counts are scalar
+    subqueries.
     """
-    first = df.columns[0]
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-                      F.count(F.lit(1)).alias("distinct_row_count"),
-                      F.countDistinct(F.col(f"`{first}`")).alias("first_column_distinct")).select(
-        F.lit(name).alias("table_name"), "row_count", "distinct_row_count", "first_column_distinct")
+    first = F.col(f"`{df.columns[0]}`")
+    hashed = df.withColumn("_h", F.xxhash64(*_hashable(df)))
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    shared = per_hash.where(F.col("_n") > 1).select("_h")
+    repeated_distinct = (hashed.join(shared, "_h", "left_semi").drop("_h").distinct()
+                         .agg(F.count(F.lit(1))).scalar())
+    first_distinct = df.agg(F.countDistinct(first)).scalar()
+    return per_hash.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.count_if(F.col("_n") == 1).alias("_single")).select(
+        F.lit(name).alias("table_name"), "row_count",
+        (F.col("_single") + repeated_distinct).alias("distinct_row_count"),
+        first_distinct.alias("first_column_distinct"))
 
 
 def repeated_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -181,3 +181,16 @@ def test_unparsable_csv_values_become_null(spark, scratch):
         f.write("s2,22222,rio,RJ\n")
     rows = sorted(read_table(spark, scratch, "sellers", fmt="csv").collect())
     assert [r["seller_zip_code_prefix"] for r in rows] == [None, 22222]
+
+
+def test_distinct_row_count_matches_full_comparison_on_tricky_rows(spark):
+    from orderlens.operators.quality import repeated_rows
+
+    # made-up rows: signed zeros, NaN, NULLs in swapped positions, exact copies
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("b", "c", float("nan")),
+            ("b", "c", float("nan")), ("b", "c", 1.5), ("b", "c", 1.5), (None, None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    (name, n, distinct, first), = repeated_rows("t", df).collect()
+    assert (name, n) == ("t", len(rows))
+    assert distinct == df.distinct().count()
+    assert first == 2
