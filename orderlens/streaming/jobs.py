@@ -59,10 +59,15 @@ class StreamFolders:
         return StreamFolders(f"{base}/checkpoint", f"{base}/output")
 
 
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def _prefer_rocksdb(spark: SparkSession) -> None:
+    """Keep large state on executor disk, checkpointing only each batch's changes."""
     current = spark.conf.get(STATE_PROVIDER_CONF, MEMORY_PROVIDER)
     if current == MEMORY_PROVIDER:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        spark.conf.set(CHANGELOG_CONF, "true")
 
 
 def table_stream(spark: SparkSession, location: str, table: str,
@@ -170,54 +175,61 @@ DELAYED_SCHEMA = T.StructType([f for f in struct_type("order_items").fields
 
 
 def run_delayed_lines_stream(spark: SparkSession, root: str,
-                             folders: StreamFolders | None = None) -> DataFrame:
+                             folders: StreamFolders | None = None,
+                             files_per_trigger: int = 1) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "delayed_lines")
-    stream = delayed_lines(table_stream(spark, root, "order_items"),
-                           table_stream(spark, root, "shop_orders"),
+    stream = delayed_lines(table_stream(spark, root, "order_items", files_per_trigger),
+                           table_stream(spark, root, "shop_orders", files_per_trigger),
                            read_table(spark, root, "products"))
     _await(_append(stream, folders))
     return spark.read.parquet(folders.output).select(*DELAYED_LINE_COLUMNS)
 
 
 def run_order_status_counts_stream(spark: SparkSession, root: str,
-                                   folders: StreamFolders | None = None) -> DataFrame:
+                                   folders: StreamFolders | None = None,
+                                   files_per_trigger: int = 1) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "order_status_counts")
-    _await(_upsert(order_status_counts(table_stream(spark, root, "shop_orders")), folders,
-                   ["order_status"]))
+    orders = table_stream(spark, root, "shop_orders", files_per_trigger)
+    _await(_upsert(order_status_counts(orders), folders, ["order_status"]))
     schema = T.StructType([T.StructField("order_status", T.StringType()),
                            T.StructField("order_count", T.LongType())])
     return read_keyed(spark, folders.output, schema).select(*schema.names)
 
 
 def run_daily_purchase_counts_stream(spark: SparkSession, root: str,
-                                     folders: StreamFolders | None = None) -> DataFrame:
+                                     folders: StreamFolders | None = None,
+                                     files_per_trigger: int = 1) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "daily_purchase_counts")
-    _await(_upsert(daily_purchase_counts(table_stream(spark, root, "shop_orders")), folders,
-                   ["purchase_date"]))
+    orders = table_stream(spark, root, "shop_orders", files_per_trigger)
+    _await(_upsert(daily_purchase_counts(orders), folders, ["purchase_date"]))
     schema = T.StructType([T.StructField("purchase_date", T.DateType()),
                            T.StructField("order_count", T.LongType())])
     return read_keyed(spark, folders.output, schema).select(*schema.names)
 
 
 def run_late_deliveries_stream(spark: SparkSession, root: str,
-                               folders: StreamFolders | None = None) -> DataFrame:
+                               folders: StreamFolders | None = None,
+                               files_per_trigger: int = 1) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "late_deliveries")
-    _await(_append(late_deliveries(table_stream(spark, root, "shop_orders")), folders))
+    _await(_append(late_deliveries(table_stream(spark, root, "shop_orders", files_per_trigger)),
+                   folders))
     return spark.read.parquet(folders.output).select(
         "order_id", "customer_id", "order_status", "order_estimated_delivery_date",
         "order_delivered_customer_date", "days_late")
 
 
 def run_low_review_alerts_stream(spark: SparkSession, root: str, below_score: int = 3,
-                                 folders: StreamFolders | None = None) -> DataFrame:
+                                 folders: StreamFolders | None = None,
+                                 files_per_trigger: int = 1) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "low_review_alerts")
-    stream = low_review_alerts(table_stream(spark, root, "order_reviews"),
-                               table_stream(spark, root, "shop_orders"), below_score)
+    stream = low_review_alerts(table_stream(spark, root, "order_reviews", files_per_trigger),
+                               table_stream(spark, root, "shop_orders", files_per_trigger),
+                               below_score)
     _await(_append(stream, folders))
     return spark.read.parquet(folders.output).select("review_id", "return_processing_time")
 
@@ -269,7 +281,7 @@ def lifetime_value_batch(spark: SparkSession, batch: DataFrame, orders: DataFram
 
 def run_lifetime_value_upsert_stream(spark: SparkSession, root: str,
                                      folders: StreamFolders | None = None,
-                                     buckets: int = 32) -> DataFrame:
+                                     buckets: int = 32, files_per_trigger: int = 1) -> DataFrame:
     """Keep per-person lifetime value current as payment files arrive."""
     ensure_checkpoint_dir(spark)
     folders = folders or StreamFolders.fresh(spark, "lifetime_value")
@@ -282,7 +294,8 @@ def run_lifetime_value_upsert_stream(spark: SparkSession, root: str,
     def fold(batch: DataFrame, _epoch: int) -> None:
         lifetime_value_batch(spark, batch, orders, customers, payments_path, ltv_path, buckets)
 
-    query = (table_stream(spark, root, "order_payments").writeStream.foreachBatch(fold)
+    query = (table_stream(spark, root, "order_payments", files_per_trigger)
+             .writeStream.foreachBatch(fold)
              .option("checkpointLocation", folders.checkpoint).trigger(availableNow=True).start())
     _await(query)
     return read_keyed(spark, ltv_path, LTV_SCHEMA).select(*LTV_SCHEMA.names)
