@@ -120,3 +120,23 @@ def churn_cohort_profile(features: DataFrame) -> DataFrame:
                  F.avg("total_orders").cast("double").alias("avg_total_orders"),
                  F.avg("avg_review_score").alias("avg_review_score"),
                  F.count(F.lit(1)).alias("num_customers")))
+
+
+def repeat_purchase_by_cohort(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of a person's first purchase: persons, those who ordered again, repeat percentage.
+
+    Persons are reached through their accounts' orders; orders are
+    distinct order ids, so re-sent copies do not make a repeat buyer.
+    Two grouped aggregates with map-side partial steps: per person, then
+    per cohort month.
+    """
+    per_person = (customers.select("customer_id", "customer_unique_id")
+                  .join(orders.select("customer_id", "order_id", "order_purchase_timestamp"),
+                        "customer_id")
+                  .groupBy("customer_unique_id")
+                  .agg(F.min("order_purchase_timestamp").alias("first"),
+                       F.countDistinct("order_id").alias("orders")))
+    return (per_person.groupBy(F.trunc("first", "month").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("persons"),
+                 count_where(F.col("orders") >= 2).alias("repeat_persons"))
+            .withColumn("repeat_rate", percent(F.col("repeat_persons"), F.col("persons"))))

@@ -36,7 +36,8 @@ def publish(spark: SparkSession, df: DataFrame, name: str, kpi_root: str | None
     return read_csv(spark, folder, df.schema)
 
 
-def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+def tables_of(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """The named raw tables under ``root``, in the order asked for."""
     tables = load_tables(spark, root, tables=names)
     return [tables[n] for n in names]
 
@@ -44,7 +45,7 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 # --- wide lines -------------------------------------------------------------
 
 def enriched_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    items, orders, products = _t(spark, root, "order_items", "shop_orders", "products")
+    items, orders, products = tables_of(spark, root, "order_items", "shop_orders", "products")
     return enrich.enriched_order_lines(items, orders, products)
 
 
@@ -57,7 +58,7 @@ def status_non_null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines_with_english_category(spark: SparkSession, root: str) -> DataFrame:
-    (translation,) = _t(spark, root, "category_translation")
+    (translation,) = tables_of(spark, root, "category_translation")
     return enrich.translate_categories(enriched_order_lines(spark, root), translation)
 
 
@@ -69,28 +70,28 @@ def revenue_by_english_category(spark: SparkSession, root: str) -> DataFrame:
 
 def delayed_order_lines(spark: SparkSession, root: str, kpi_root: str | None = None) -> DataFrame:
     """The flagship daily report: order lines handed to the carrier after their deadline."""
-    items, orders, products = _t(spark, root, "order_items", "shop_orders", "products")
+    items, orders, products = tables_of(spark, root, "order_items", "shop_orders", "products")
     df = delivery.delayed_order_lines(items, orders, products)
     return publish(spark, df, "delayed_order_lines", kpi_root)
 
 
 def delayed_lines_by_category(spark: SparkSession, root: str) -> DataFrame:
-    items, orders, products = _t(spark, root, "order_items", "shop_orders", "products")
+    items, orders, products = tables_of(spark, root, "order_items", "shop_orders", "products")
     return delivery.delayed_lines_by_category(delivery.delayed_order_lines(items, orders, products))
 
 
 def order_completion_rate(spark: SparkSession, root: str, kpi_root: str | None = None) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return publish(spark, delivery.order_completion_rate(orders), "order_completion_rate", kpi_root)
 
 
 def avg_shipping_time(spark: SparkSession, root: str, kpi_root: str | None = None) -> DataFrame:
-    items, orders = _t(spark, root, "order_items", "shop_orders")
+    items, orders = tables_of(spark, root, "order_items", "shop_orders")
     return publish(spark, delivery.avg_shipping_time(items, orders), "avg_shipping_time", kpi_root)
 
 
 def order_fulfillment_time(spark: SparkSession, root: str) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return delivery.order_fulfillment_time(orders)
 
 
@@ -100,7 +101,7 @@ def avg_fulfillment_time(spark: SparkSession, root: str, kpi_root: str | None =
 
 
 def return_processing_time(spark: SparkSession, root: str, below_score: int = 3) -> DataFrame:
-    reviews, orders = _t(spark, root, "order_reviews", "shop_orders")
+    reviews, orders = tables_of(spark, root, "order_reviews", "shop_orders")
     return delivery.return_processing_time(reviews, orders, below_score)
 
 
@@ -111,49 +112,49 @@ def avg_return_processing_time(spark: SparkSession, root: str, below_score: int
 
 
 def supplier_lead_time(spark: SparkSession, root: str, kpi_root: str | None = None) -> DataFrame:
-    items, orders = _t(spark, root, "order_items", "shop_orders")
+    items, orders = tables_of(spark, root, "order_items", "shop_orders")
     return publish(spark, delivery.supplier_lead_time(items, orders), "supplier_lead_time", kpi_root)
 
 
 def top_sellers_by_lead_time(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    items, orders = _t(spark, root, "order_items", "shop_orders")
+    items, orders = tables_of(spark, root, "order_items", "shop_orders")
     return sellers.top_sellers_by_lead_time(delivery.supplier_lead_time(items, orders), k)
 
 
 def orders_late_to_customer(spark: SparkSession, root: str) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return delivery.orders_late_to_customer(orders)
 
 
 def late_to_customer_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return delivery.late_to_customer_rate_by_month(orders)
 
 
 def monthly_order_kpis(spark: SparkSession, root: str) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return delivery.monthly_order_kpis(orders)
 
 
 def review_score_by_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
-    reviews, orders = _t(spark, root, "order_reviews", "shop_orders")
+    reviews, orders = tables_of(spark, root, "order_reviews", "shop_orders")
     return delivery.review_score_by_delivery_delay(reviews, orders)
 
 
 # --- sellers ----------------------------------------------------------------
 
 def seller_late_shipment_rate(spark: SparkSession, root: str) -> DataFrame:
-    items, orders = _t(spark, root, "order_items", "shop_orders")
+    items, orders = tables_of(spark, root, "order_items", "shop_orders")
     return sellers.seller_late_shipment_rate(items, orders)
 
 
 def seller_revenue(spark: SparkSession, root: str) -> DataFrame:
-    (items,) = _t(spark, root, "order_items")
+    (items,) = tables_of(spark, root, "order_items")
     return sellers.seller_revenue(items)
 
 
 def heavy_sellers_approx(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
-    (items,) = _t(spark, root, "order_items")
+    (items,) = tables_of(spark, root, "order_items")
     return sellers.heavy_sellers(items, min_share)
 
 
@@ -161,61 +162,61 @@ def heavy_sellers_approx(spark: SparkSession, root: str, min_share: float = 0.01
 
 def revenue_by_customer_category(spark: SparkSession, root: str,
                                  kpi_root: str | None = None) -> DataFrame:
-    items, orders, products, custs = _t(spark, root, "order_items", "shop_orders", "products",
+    items, orders, products, custs = tables_of(spark, root, "order_items", "shop_orders", "products",
                                         "shop_customers")
     df = customers.revenue_by_customer_category(items, orders, products, custs)
     return publish(spark, df, "revenue_by_customer_category", kpi_root)
 
 
 def customer_lifetime_value(spark: SparkSession, root: str, kpi_root: str | None = None) -> DataFrame:
-    orders, payments, custs = _t(spark, root, "shop_orders", "order_payments", "shop_customers")
+    orders, payments, custs = tables_of(spark, root, "shop_orders", "order_payments", "shop_customers")
     df = customers.customer_lifetime_value(orders, payments, custs)
     return publish(spark, df, "customer_lifetime_value", kpi_root)
 
 
 def top_customers_by_lifetime_value(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    orders, payments, custs = _t(spark, root, "shop_orders", "order_payments", "shop_customers")
+    orders, payments, custs = tables_of(spark, root, "shop_orders", "order_payments", "shop_customers")
     return customers.top_customers_by_lifetime_value(
         customers.customer_lifetime_value(orders, payments, custs), k)
 
 
 def customer_purchase_behavior(spark: SparkSession, root: str,
                                kpi_root: str | None = None) -> DataFrame:
-    custs, orders, items = _t(spark, root, "shop_customers", "shop_orders", "order_items")
+    custs, orders, items = tables_of(spark, root, "shop_customers", "shop_orders", "order_items")
     df = customers.customer_purchase_behavior(custs, orders, items)
     return publish(spark, df, "customer_purchase_behavior", kpi_root)
 
 
 def customer_order_count(spark: SparkSession, root: str) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return customers.customer_order_count(orders)
 
 
 def customer_weighted_spend(spark: SparkSession, root: str) -> DataFrame:
-    orders, items = _t(spark, root, "shop_orders", "order_items")
+    orders, items = tables_of(spark, root, "shop_orders", "order_items")
     return customers.customer_weighted_spend(orders, items)
 
 
 def customer_weighted_avg_value(spark: SparkSession, root: str) -> DataFrame:
-    orders, items = _t(spark, root, "shop_orders", "order_items")
+    orders, items = tables_of(spark, root, "shop_orders", "order_items")
     return customers.customer_weighted_avg_value(orders, items)
 
 
 def customer_recency(spark: SparkSession, root: str,
                      as_of: _dt.date | str | None = None) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return customers.customer_recency(orders, as_of)
 
 
 def purchase_frequency(spark: SparkSession, root: str, as_of: _dt.date | str | None = None,
                        days: int = 180) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return customers.purchase_frequency(orders, as_of, days)
 
 
 def customer_features(spark: SparkSession, root: str, as_of: _dt.date | str | None = None,
                       days: int = 180, kpi_root: str | None = None) -> DataFrame:
-    custs, orders, items = _t(spark, root, "shop_customers", "shop_orders", "order_items")
+    custs, orders, items = tables_of(spark, root, "shop_customers", "shop_orders", "order_items")
     df = customers.customer_features(custs, orders, items, as_of, days)
     return publish(spark, df, "customer_features", kpi_root)
 
@@ -223,34 +224,34 @@ def customer_features(spark: SparkSession, root: str, as_of: _dt.date | str | No
 # --- churn ------------------------------------------------------------------
 
 def churn_cutoff(spark: SparkSession, root: str, days: int = 180) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return churn.churn_cutoff(orders, days)
 
 
 def customer_lifetime_span(spark: SparkSession, root: str) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return churn.customer_lifetime_span(orders)
 
 
 def churn_rate(spark: SparkSession, root: str, days: int = 180,
                kpi_root: str | None = None) -> DataFrame:
-    (orders,) = _t(spark, root, "shop_orders")
+    (orders,) = tables_of(spark, root, "shop_orders")
     return publish(spark, churn.churn_rate(orders, days), "churn_rate", kpi_root)
 
 
 def person_churn_rate(spark: SparkSession, root: str, days: int = 180) -> DataFrame:
-    orders, custs = _t(spark, root, "shop_orders", "shop_customers")
+    orders, custs = tables_of(spark, root, "shop_orders", "shop_customers")
     return churn.person_churn_rate(orders, custs, days)
 
 
 def order_age(spark: SparkSession, root: str, as_of: _dt.date | str | None = None) -> DataFrame:
-    custs, orders = _t(spark, root, "shop_customers", "shop_orders")
+    custs, orders = tables_of(spark, root, "shop_customers", "shop_orders")
     return churn.order_age(custs, orders, as_of)
 
 
 def customer_review_score(spark: SparkSession, root: str,
                           as_of: _dt.date | str | None = None) -> DataFrame:
-    custs, orders, reviews = _t(spark, root, "shop_customers", "shop_orders", "order_reviews")
+    custs, orders, reviews = tables_of(spark, root, "shop_customers", "shop_orders", "order_reviews")
     return churn.customer_review_score(churn.order_age(custs, orders, as_of), reviews)
 
 
@@ -265,7 +266,7 @@ def churn_features_table(custs: DataFrame, orders: DataFrame, items: DataFrame,
 
 def churn_features(spark: SparkSession, root: str, as_of: _dt.date | str | None = None,
                    days: int = 180) -> DataFrame:
-    custs, orders, items, reviews = _t(spark, root, "shop_customers", "shop_orders",
+    custs, orders, items, reviews = tables_of(spark, root, "shop_customers", "shop_orders",
                                        "order_items", "order_reviews")
     return churn_features_table(custs, orders, items, reviews, as_of, days)
 
@@ -278,27 +279,27 @@ def churn_cohort_profile(spark: SparkSession, root: str, as_of: _dt.date | str |
 # --- regional ---------------------------------------------------------------
 
 def satisfaction_by_state(spark: SparkSession, root: str, kpi_root: str | None = None) -> DataFrame:
-    orders, custs, geo, reviews = _t(spark, root, "shop_orders", "shop_customers", "geolocation",
+    orders, custs, geo, reviews = tables_of(spark, root, "shop_orders", "shop_customers", "geolocation",
                                      "order_reviews")
     df = regional.satisfaction_by_state(orders, custs, geo, reviews)
     return publish(spark, df, "satisfaction_by_state", kpi_root)
 
 
 def delivery_time_by_state(spark: SparkSession, root: str, kpi_root: str | None = None) -> DataFrame:
-    orders, custs, geo = _t(spark, root, "shop_orders", "shop_customers", "geolocation")
+    orders, custs, geo = tables_of(spark, root, "shop_orders", "shop_customers", "geolocation")
     df = regional.delivery_time_by_state(orders, custs, geo)
     return publish(spark, df, "delivery_time_by_state", kpi_root)
 
 
 def churn_rate_by_state(spark: SparkSession, root: str, days: int = 180,
                         kpi_root: str | None = None) -> DataFrame:
-    orders, custs, geo = _t(spark, root, "shop_orders", "shop_customers", "geolocation")
+    orders, custs, geo = tables_of(spark, root, "shop_orders", "shop_customers", "geolocation")
     df = regional.churn_rate_by_state(orders, custs, geo, days)
     return publish(spark, df, "churn_rate_by_state", kpi_root)
 
 
 def state_kpi_scorecard(spark: SparkSession, root: str, days: int = 180) -> DataFrame:
-    orders, custs, geo, reviews = _t(spark, root, "shop_orders", "shop_customers", "geolocation",
+    orders, custs, geo, reviews = tables_of(spark, root, "shop_orders", "shop_customers", "geolocation",
                                      "order_reviews")
     return regional.state_kpi_scorecard(
         regional.satisfaction_by_state(orders, custs, geo, reviews),
@@ -307,27 +308,32 @@ def state_kpi_scorecard(spark: SparkSession, root: str, days: int = 180) -> Data
 
 
 def delivery_time_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
-    orders, custs = _t(spark, root, "shop_orders", "shop_customers")
+    orders, custs = tables_of(spark, root, "shop_orders", "shop_customers")
     return regional.delivery_time_quantiles_by_state(orders, custs)
 
 
 def approx_persons_by_state(spark: SparkSession, root: str) -> DataFrame:
-    (custs,) = _t(spark, root, "shop_customers")
+    (custs,) = tables_of(spark, root, "shop_customers")
     return regional.approx_persons_by_state(custs)
 
 
 # --- additional delivery and payment reports ----------------------------------
 
 def delivery_estimate_error_by_state(spark: SparkSession, root: str) -> DataFrame:
-    orders, custs = _t(spark, root, "shop_orders", "shop_customers")
+    orders, custs = tables_of(spark, root, "shop_orders", "shop_customers")
     return delivery.delivery_estimate_error_by_state(orders, custs)
 
 
 def seller_state_lead_time(spark: SparkSession, root: str) -> DataFrame:
-    items, orders, sellers_table = _t(spark, root, "order_items", "shop_orders", "sellers")
+    items, orders, sellers_table = tables_of(spark, root, "order_items", "shop_orders", "sellers")
     return sellers.seller_state_lead_time(items, orders, sellers_table)
 
 
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
-    (payments,) = _t(spark, root, "order_payments")
+    (payments,) = tables_of(spark, root, "order_payments")
     return customers.payment_type_mix(payments)
+
+
+def repeat_purchase_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    custs, orders = tables_of(spark, root, "shop_customers", "shop_orders")
+    return churn.repeat_purchase_by_cohort(custs, orders)

@@ -11,13 +11,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import propensity, segments
-from orderlens.plans.kpis import _t, churn_features_table
+from orderlens.plans.kpis import churn_features_table, tables_of
 from orderlens.session import ensure_checkpoint_dir, scratch_folder
 
 
 def rfm_scores(spark: SparkSession, root: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """Recency, frequency and monetary scores (1-5) for every person."""
-    custs, orders, items = _t(spark, root, "shop_customers", "shop_orders", "order_items")
+    custs, orders, items = tables_of(spark, root, "shop_customers", "shop_orders", "order_items")
     ensure_checkpoint_dir(spark)
     # one row per person, read by the bound pass and three rank passes: materialize once
     features = segments.rfm_features(custs, orders, items, as_of).checkpoint()
@@ -27,7 +27,7 @@ def rfm_scores(spark: SparkSession, root: str, as_of: _dt.date | str | None = No
 def customer_segments_kmeans(spark: SparkSession, root: str, as_of: _dt.date | str | None = None,
                              k: int = 4, model_dir: str | None = None) -> DataFrame:
     """k-means segments on standardized RFM features; the centroids are kept for reuse."""
-    custs, orders, items = _t(spark, root, "shop_customers", "shop_orders", "order_items")
+    custs, orders, items = tables_of(spark, root, "shop_customers", "shop_orders", "order_items")
     features = segments.rfm_features(custs, orders, items, as_of)
     ensure_checkpoint_dir(spark)
     # cut the feature lineage once: the clustering rounds rescan it many times
@@ -41,7 +41,7 @@ def customer_segments_kmeans(spark: SparkSession, root: str, as_of: _dt.date | s
 def churn_propensity_model(spark: SparkSession, root: str, as_of: _dt.date | str | None = None,
                            days: int = 180, model_dir: str | None = None) -> DataFrame:
     """Fit the churn model on the churn table, keep it, and score every row of the table."""
-    custs, orders, items, reviews = _t(spark, root, "shop_customers", "shop_orders",
+    custs, orders, items, reviews = tables_of(spark, root, "shop_customers", "shop_orders",
                                        "order_items", "order_reviews")
     ensure_checkpoint_dir(spark)
     table = churn_features_table(custs, orders, items, reviews, as_of, days).checkpoint()
