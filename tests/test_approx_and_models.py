@@ -126,3 +126,20 @@ def test_rank_counts_are_exact_across_buckets_with_a_hot_value(spark):
         assert below == np.searchsorted(values, v, "left")
         assert above == len(values) - np.searchsorted(values, v, "right")
         assert total == len(values)
+
+
+def test_kept_centroids_assign_the_same_segments(spark, scratch):
+    from orderlens.operators import segments
+    from orderlens.sources.tables import load_tables as load
+
+    seg = models.customer_segments_kmeans(spark, data_dir("odd"), as_of="2023-09-01",
+                                          k=3, model_dir=scratch)
+    t = load(spark, data_dir("odd"))
+    features = segments.rfm_features(t["shop_customers"], t["shop_orders"], t["order_items"],
+                                     "2023-09-01")
+    again = segments.assign_segments(features, spark.read.parquet(f"{scratch}/centroids"))
+    a = {r["customer_unique_id"]: r["segment"] for r in seg.collect()}
+    b = {r["customer_unique_id"]: r["segment"] for r in again.collect()}
+    assert a.keys() == b.keys()
+    differing = [p for p in a if a[p] != b[p]]
+    assert len(differing) <= 0.001 * len(a)
