@@ -75,13 +75,18 @@ def seller_state_lead_time(items: DataFrame, orders: DataFrame, sellers_table: D
     Same pairs as the per-seller lead time (every line of a delivered order,
     copies included), joined to the seller directory; per seller state the
     number of pairs and the mean of the non-NULL deadline-to-delivery days.
-    Lines of sellers missing from the directory drop out.
+    Lines of sellers missing from the directory drop out.  Pairs are summed
+    per seller before the directory join, so the hot seller meets the join
+    as one row.
     """
     delivered = orders.where(F.col("order_status") == F.lit("delivered")).select(
         "order_id", "order_delivered_customer_date")
     pairs = items.select("order_id", "seller_id", "shipping_limit_date").join(delivered, "order_id")
     days = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("shipping_limit_date"))
-    return (pairs.join(sellers_table.select("seller_id", "seller_state"), "seller_id")
+    per_seller = pairs.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n"),
+                                                F.sum(days).alias("s"), F.count(days).alias("c"))
+    return (per_seller.join(sellers_table.select("seller_id", "seller_state"), "seller_id")
             .groupBy("seller_state")
-            .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.avg(days).cast("double").alias("avg_lead_time")))
+            .agg(F.sum("n").alias("line_count"),
+                 F.try_divide(F.sum("s").cast("double"), F.sum("c").cast("double"))
+                 .alias("avg_lead_time")))
