@@ -167,13 +167,6 @@ def low_review_alerts(reviews: DataFrame, orders: DataFrame, below_score: int =
 
 # --- runnable jobs -----------------------------------------------------------------
 
-DELAYED_SCHEMA = T.StructType([f for f in struct_type("order_items").fields
-                               if f.name in DELAYED_LINE_COLUMNS]
-                              + [T.StructField("product_category_name", T.StringType())]
-                              + [f for f in struct_type("shop_orders").fields
-                                 if f.name in DELAYED_LINE_COLUMNS and f.name != "order_id"])
-
-
 def run_delayed_lines_stream(spark: SparkSession, root: str,
                              folders: StreamFolders | None = None,
                              files_per_trigger: int = 1) -> DataFrame:
