@@ -2,9 +2,11 @@
 
 A cluster names one shared folder for checkpoints in ``spark.checkpoint.dir``.
 Jobs that publish results or keep state put them under
-``spark.orderlens.outputRoot`` when that is set, else under a folder next to
-the checkpoints, so every executor and every rerun sees the same files.
-Nothing here falls back to a machine-local temporary folder.
+``spark.orderlens.outputRoot`` when that is set, else under a folder in the
+checkpoint folder, else under the session's warehouse folder
+(``spark.sql.warehouse.dir``), so every executor and every rerun sees the
+same files.  The checkpoint folder is only set here when the session has
+none.  Nothing here falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "spark.orderlens.outputRoot"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 class NoSharedFolderError(RuntimeError):
@@ -40,10 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
+    """Make ``DataFrame.checkpoint()`` use the shared folder (set only when unset)."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
+        configured = _conf(spark, CHECKPOINT_CONF)
+        sc.setCheckpointDir(configured or f"{output_root(spark)}/checkpoints")
 
 
 def output_root(spark: SparkSession) -> str:
@@ -51,7 +55,14 @@ def output_root(spark: SparkSession) -> str:
     root = _conf(spark, OUTPUT_ROOT_CONF)
     if root:
         return root.rstrip("/")
-    return f"{checkpoint_root(spark)}/orderlens"
+    checkpoints = _conf(spark, CHECKPOINT_CONF)
+    if checkpoints:
+        return f"{checkpoints.rstrip('/')}/orderlens"
+    warehouse = _conf(spark, WAREHOUSE_CONF)
+    if warehouse:
+        return f"{warehouse.rstrip('/')}/orderlens"
+    raise NoSharedFolderError(
+        f"set {OUTPUT_ROOT_CONF} or {CHECKPOINT_CONF} to a folder all executors share")
 
 
 def run_id() -> str:

@@ -194,3 +194,16 @@ def test_distinct_row_count_matches_full_comparison_on_tricky_rows(spark):
     assert (name, n) == ("t", len(rows))
     assert distinct == df.distinct().count()
     assert first == 2
+
+
+def test_output_root_prefers_explicit_then_checkpoint_then_warehouse(spark, monkeypatch):
+    from orderlens import session
+
+    values = {"spark.orderlens.outputRoot": None, "spark.checkpoint.dir": "hdfs:///ck/",
+              "spark.sql.warehouse.dir": "s3a://bucket/warehouse"}
+    monkeypatch.setattr(session, "_conf", lambda _spark, key: values.get(key))
+    assert session.output_root(spark) == "hdfs:///ck/orderlens"
+    values["spark.checkpoint.dir"] = None
+    assert session.output_root(spark) == "s3a://bucket/warehouse/orderlens"
+    values["spark.orderlens.outputRoot"] = "s3a://bucket/kpi/"
+    assert session.output_root(spark) == "s3a://bucket/kpi"
