@@ -120,14 +120,19 @@ def kmeans_segments(spark: SparkSession, features: DataFrame, k: int = 4, seed:
     ensure = z.cache()
     distinct_points = ensure.select(*[f"z_{c}" for c in FEATURES]).distinct().limit(k).count()
     k_eff = max(1, min(k, distinct_points))
-    vec = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="_v").transform(ensure)
-    model = KMeans(k=k_eff, seed=seed, maxIter=100, tol=0.0, featuresCol="_v").fit(vec)
-    centroids = [list(map(float, c)) for c in model.clusterCenters()]
+    if distinct_points <= 1:
+        # no persons, or all alike: one segment at the (standardized) mean
+        centroids = [[0.0, 0.0, 0.0]]
+    else:
+        vec = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES],
+                              outputCol="_v").transform(ensure)
+        model = KMeans(k=k_eff, seed=seed, maxIter=100, tol=0.0, featuresCol="_v").fit(vec)
+        centroids = [list(map(float, c)) for c in model.clusterCenters()]
 
     assigned = ensure.withColumn("segment", _nearest(centroids))
     for _ in range(max_rounds):
         means = _means(assigned)
-        if len(means) < k_eff:
+        if len(means) < min(k_eff, distinct_points):
             # an emptied centroid restarts at the person farthest from their centroid
             far = (assigned.withColumn("_d", _distance_to_nearest(centroids))
                    .orderBy(F.desc("_d")).select(*[f"z_{c}" for c in FEATURES]).first())

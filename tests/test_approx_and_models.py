@@ -143,3 +143,17 @@ def test_kept_centroids_assign_the_same_segments(spark, scratch):
     assert a.keys() == b.keys()
     differing = [p for p in a if a[p] != b[p]]
     assert len(differing) <= 0.001 * len(a)
+
+
+def test_kmeans_handles_identical_and_missing_persons(spark):
+    from orderlens.operators import segments
+
+    # made-up persons with identical features, then none at all
+    same = spark.createDataFrame([("p1", 10, 2, 50.0), ("p2", 10, 2, 50.0)],
+                                 "customer_unique_id string, recency_days int, "
+                                 "frequency bigint, monetary double")
+    seg, cen = segments.kmeans_segments(spark, same, k=4)
+    assert {r["segment"] for r in seg.collect()} == {0}
+    assert cen.count() == 1
+    seg, cen = segments.kmeans_segments(spark, same.limit(0), k=4)
+    assert seg.count() == 0
