@@ -13,9 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEATURES = ("total_spent", "avg_order_value", "total_orders", "avg_review_score")
 
+SCORE_SCHEMA = T.StructType([T.StructField("customer_unique_id", T.StringType()),
+                             T.StructField("days_since_last_purchase", T.IntegerType()),
+                             T.StructField("churned", T.IntegerType()),
+                             T.StructField("churn_probability", T.DoubleType())])
+
 
 def _assembled(features: DataFrame) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler

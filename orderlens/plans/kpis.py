@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import churn, customers, delivery, enrich, regional, sellers
 from orderlens.session import output_root
-from orderlens.sources.export import export_csv, read_csv
+from orderlens.sources.export import export_csv
 from orderlens.sources.tables import load_tables
 
 
@@ -25,15 +25,13 @@ def kpi_folder(spark: SparkSession, name: str, kpi_root: str | None = None) -> s
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, kpi_root: str | None = None) -> DataFrame:
-    """Write ``df`` as the KPI ``name`` and return the published rows.
+    """Write ``df`` as the KPI ``name`` and hand the KPI back for further use.
 
-    The KPI is computed once, by the write; the returned DataFrame reads
-    the published files back with the KPI's schema (row order is that of
-    the files' parts, not guaranteed across them).
+    The returned DataFrame is the KPI itself, not a read of the CSV: a
+    one-column row holding NULL is an empty line in CSV, which readers skip.
     """
-    folder = kpi_folder(spark, name, kpi_root)
-    export_csv(df, folder)
-    return read_csv(spark, folder, df.schema)
+    export_csv(df, kpi_folder(spark, name, kpi_root))
+    return df
 
 
 def tables_of(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -45,6 +45,9 @@ def churn_propensity_model(spark: SparkSession, root: str, as_of: _dt.date | str
                                        "order_items", "order_reviews")
     ensure_checkpoint_dir(spark)
     table = churn_features_table(custs, orders, items, reviews, as_of, days).checkpoint()
+    if table.isEmpty():
+        # nothing to learn from: no rows to score either
+        return spark.createDataFrame([], propensity.SCORE_SCHEMA)
     model = propensity.fit_churn_model(table)
     target = model_dir or scratch_folder(spark, "models/churn_propensity_model")
     model.write().save(f"{target}/model")
