@@ -22,7 +22,7 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql(spark, name, tables):
     root = data_dir(tables)
