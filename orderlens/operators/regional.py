@@ -110,14 +110,15 @@ def state_kpi_scorecard(satisfaction: DataFrame, delivery: DataFrame, churn: Dat
 
 
 def delivery_time_quantiles_by_state(orders: DataFrame, customers: DataFrame,
-                                     accuracy: int = 10000) -> DataFrame:
+                                     accuracy: int = 1000) -> DataFrame:
     """Per customer state: delivered orders, approximate median and 90th percentile of days.
 
     Distinct delivered orders with a delivery date, grouped by the
     account's own state (not the directory).  ``percentile_approx`` keeps a
     bounded sketch per state and task, so a state holding a third of all
     orders costs the same memory as a small one; its rank error is at most
-    ``order_count / accuracy``.
+    ``order_count / accuracy`` (0.1 % by default, ten times inside a 1 %
+    tolerance, with a sketch a tenth the size of the 0.01 % setting).
     """
     delivered = orders.where(is_delivered() & F.col("order_delivered_customer_date").isNotNull())
     uniq = distinct_orders(delivered, "customer_id", "order_purchase_timestamp",
