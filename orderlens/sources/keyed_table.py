@@ -67,7 +67,7 @@ def _touched_filter(touched: list[tuple[str, int]]) -> Column:
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
                buckets: int = 32, bucket_by: list[str] | None = None,
-               cluster_by: Column | None = None) -> None:
+               cluster_by: Column | None = None) -> DataFrame:
     """Upsert ``updates`` into the keyed table at ``path`` (created on first use).
 
     Within the batch one row per key is kept; that row replaces any
@@ -75,7 +75,9 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[st
     bucketed by ``bucket_by`` (a prefix of the key, default the whole key),
     so readers that know those columns can prune buckets.  ``cluster_by``
     is an expression over the row that must be the same for every version
-    of a key (for example the month of an immutable timestamp).
+    of a key (for example the month of an immutable timestamp).  Returns the
+    merged batch (one row per key, materialized), for callers that need it
+    again without recomputing their input.
     """
     ensure_checkpoint_dir(spark)
     # a letter prefix keeps partition discovery from reading clusters as dates or numbers
@@ -89,7 +91,7 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[st
     # one row per touched partition: bounded by clusters x buckets
     touched = [(r[0], r[1]) for r in batch.select(CLUSTER, BUCKET).distinct().collect()]
     if not touched:
-        return
+        return batch.drop(*HIDDEN)
     if exists(spark, path):
         current = spark.read.parquet(path)
         kept = current.where(_touched_filter(touched)).select(*batch.columns)
@@ -102,3 +104,4 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[st
     staged = rebuilt.checkpoint(eager=True)
     (staged.repartition(CLUSTER, BUCKET).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(CLUSTER, BUCKET).parquet(path))
+    return batch.drop(*HIDDEN)

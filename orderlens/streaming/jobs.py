@@ -275,9 +275,9 @@ def lifetime_value_batch(spark: SparkSession, batch: DataFrame, orders: DataFram
     batch scans them without shuffling them, and only the payment buckets
     holding the affected orders are read.
     """
-    merge_into(spark, batch.select("order_id", "payment_sequential", "payment_value"),
-               payments_path, PAYMENT_KEYS, buckets, bucket_by=["order_id"])
-    batch_orders = batch.select("order_id").distinct()
+    merged = merge_into(spark, batch.select("order_id", "payment_sequential", "payment_value"),
+                        payments_path, PAYMENT_KEYS, buckets, bucket_by=["order_id"])
+    batch_orders = merged.select("order_id").distinct()
     accounts = (orders.join(batch_orders, "order_id", "left_semi")
                 .select("customer_id").distinct())
     persons = (customers.join(accounts, "customer_id", "left_semi")
