@@ -207,3 +207,17 @@ def test_output_root_prefers_explicit_then_checkpoint_then_warehouse(spark, monk
     assert session.output_root(spark) == "s3a://bucket/warehouse/orderlens"
     values["spark.orderlens.outputRoot"] = "s3a://bucket/kpi/"
     assert session.output_root(spark) == "s3a://bucket/kpi"
+
+
+def test_validation_publishes_disjoint_clean_and_quarantined_orders(spark, scratch):
+    out = os.path.join(scratch, "validated")
+    report = pipelines.orders_validation_quarantine(spark, data_dir("odd"), out)
+    clean = spark.read.parquet(os.path.join(out, "clean_orders"))
+    quarantined = spark.read.parquet(os.path.join(out, "quarantined_orders"))
+    failing = {r[0] for r in report.where("reason <> 'repeated_row'").select("order_id").collect()}
+    clean_ids = [r[0] for r in clean.select("order_id").collect()]
+    assert len(clean_ids) == len(set(clean_ids))
+    assert not failing & set(clean_ids)
+    assert {r[0] for r in quarantined.select("order_id").distinct().collect()} == failing
+    orders = load_tables(spark, data_dir("odd"), tables=["shop_orders"])["shop_orders"]
+    assert len(clean_ids) + len(failing) == orders.select("order_id").distinct().count()
