@@ -11,7 +11,9 @@ _CSV_OPTIONS = {
     # timestamp_ntz values are written without a zone so they read back unchanged
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
-    "emptyValue": '""',
+    # the writer trims values by default; published text must stay as computed
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -221,3 +221,33 @@ def test_validation_publishes_disjoint_clean_and_quarantined_orders(spark, scrat
     assert {r[0] for r in quarantined.select("order_id").distinct().collect()} == failing
     orders = load_tables(spark, data_dir("odd"), tables=["shop_orders"])["shop_orders"]
     assert len(clean_ids) + len(failing) == orders.select("order_id").distinct().count()
+
+
+def test_every_table_survives_a_csv_round_trip(spark, scratch):
+    from orderlens.sources.tables import MULTILINE_CSV
+
+    src = load_tables(spark, data_dir("odd"))
+    for name, df in src.items():
+        writer = (df.write.option("header", True)
+                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+                  .option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
+        if name in MULTILINE_CSV:
+            writer = writer.option("escape", '"')
+        writer.csv(os.path.join(scratch, f"{name}.csv"))
+    back = load_tables(spark, scratch, fmt="csv")
+    for name, df in src.items():
+        assert back[name].dtypes == df.dtypes, name
+        assert df.exceptAll(back[name]).count() == 0, name
+        assert back[name].exceptAll(df).count() == 0, name
+
+
+def test_export_keeps_surrounding_spaces(spark, scratch):
+    from orderlens.sources.export import read_csv
+
+    # made-up category names with stray spaces, as raw extracts carry them
+    df = spark.createDataFrame([("  padded ", 1), ("x  ", 2), (None, 3)], "name string, n int")
+    target = os.path.join(scratch, "spaces")
+    export_csv(df, target, single_file=True)
+    back = sorted(read_csv(spark, target, df.schema).collect(), key=lambda r: r["n"])
+    assert [r["name"] for r in back] == ["  padded ", "x  ", None]
