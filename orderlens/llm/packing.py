@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import zlib
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -17,53 +20,58 @@ from orderlens.llm.text import text_groups
 
 CAPACITY = 2048
 END_OF_DOCUMENT = b"\0\0\0\0"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
 # A bucket of equal-length pieces that are numbered together.
 PIECES_PER_BUCKET = 100_000
 
 
+def _byte_letters() -> str:
+    """The letter by which byte-level vocabularies write each byte: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
+
+
 class WordCodes(dict):
-    """Token ids of words as little-endian 32-bit bytes, looked up in the tokenizer once per word.
+    """Token ids of words as little-endian 32-bit bytes, looked up once per word.
 
     The tokenizer must split text at white space, so that the ids of a text
-    are those of its words in order.  A final run of commas and full stops
-    after a letter is always a token group of its own.
+    are those of its words in order.  If it also lower-cases, and encodes runs
+    of letters byte by byte, such words go straight to its vocabulary model,
+    which is several times faster; probes at the start decide that.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
-        self._zero = tokenizer.encode("0", add_special_tokens=False).ids[0]
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        """Ids of each word; words without a digit 0 are encoded together, with a 0 between them."""
-        plain = [word for word in words if b"0" not in word]
-        text = " 0 ".join(word.decode() for word in plain)
-        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(ids == self._zero) * 4
-        data = ids.tobytes()
-        codes = dict(zip(plain, (data[a:b] for a, b in zip([0, *(cuts + 4)], [*cuts, len(data)]))))
-        for word in set(words) - codes.keys():
-            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            codes[word] = np.array(ids, np.uint32).tobytes()
-        return [codes[word] for word in words]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Add the ids of ``words`` that are missing."""
+        self._tokenizer, self._model, self._letters = tokenizer, tokenizer.model, _byte_letters()
+        probes = ["Word", "idée,", "ÉTÉ.", "naïvetés", "Straße,.", "слово"]
+        self._direct = all(self._letters_only(word.encode()) == self._any(word.encode()) for word in probes)
+
+    def _any(self, word: bytes) -> bytes:
+        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return np.array(ids, np.uint32).tobytes()
+
+    def _letters_only(self, word: bytes) -> bytes | None:
+        """Ids of a run of letters with commas or full stops after it; ``None`` for other words."""
+        core = word.rstrip(b",.")
+        if core.isalpha():
+            stem = core.lower()
+            if stem != word:
+                return self[stem] + (self[word[len(core):]] if len(core) < len(word) else b"")
+            return array("I", [token.id for token in self._model.tokenize(word.decode())]).tobytes()
+        text = core.decode().lower()
+        if not text.isalpha() or "\u03c2" in text or "\u0307" in text or not is_normalized("NFC", text):
+            return None
+        letters = charmap_decode(text.encode(), "strict", self._letters)[0]
+        ids = array("I", [token.id for token in self._model.tokenize(letters)]).tobytes()
+        return ids if len(core) == len(word) else ids + self[word[len(core):]]
+
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        parts, needed = {}, set()
-        for word in words - self.keys():
-            core = word.rstrip(b",.")
-            if not core[-1:].isalpha():
-                core = word
-            stem = core.lower() if core.isalpha() else core
-            parts[word] = stem, word[len(core):]
-            needed.update(parts[word])
-        needed = list(needed - self.keys() - {b""})
-        self[b""] = b""
-        self.update(zip(needed, self._encode(needed) if needed else ()))
-        self.update((word, self[stem] + self[tail]) for word, (stem, tail) in parts.items())
+        ids = self._letters_only(word) if getattr(self, "_direct", True) else None
+        self[word] = ids = self._any(word) if ids is None else ids
+        return ids
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -80,10 +88,9 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_
         codes = WordCodes(Tokenizer.from_str(definition))
         for batch in batches:
             for group in text_groups(batch):
-                texts = [(text.as_py() or "").encode().split() for text in group["text"]]
-                codes.learn(set().union(*texts))
                 rows = []
-                for doc_id, words in zip(group["doc_id"].to_pylist(), texts):
+                for doc_id, text in zip(group["doc_id"].to_pylist(), group["text"]):
+                    words = (text.as_py() or "").encode().split()
                     data = b"".join(map(codes.__getitem__, words)) + END_OF_DOCUMENT
                     for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                         ids = data[at:at + 4 * capacity]
