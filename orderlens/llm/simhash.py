@@ -17,7 +17,7 @@ from orderlens.llm.store import saved
 BITS = 64
 SEED = 42
 #: Above this many distinct fingerprints, a block's members are linked through shared neighbours.
-CROWDED = 1000
+CROWDED = 4000
 
 
 def majority(hashes: np.ndarray) -> int:
@@ -74,7 +74,7 @@ def _linked_by_neighbours(prints: DataFrame, distance: int) -> DataFrame:
 
     points = prints.mapInArrow(run, "point long, fp long, near boolean")
     centres = points.where("near").groupBy("point").agg(F.min("fp").alias("centre"))
-    return points.join(centres, "point").where("fp <> centre").select(
+    return points.join(centres.hint("merge"), "point").where("fp <> centre").select(
         F.col("fp").alias("a"), F.col("centre").alias("b")).distinct()
 
 
