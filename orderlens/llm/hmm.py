@@ -116,7 +116,7 @@ def encode(docs: DataFrame, lexicon: Lexicon, flag: Column) -> DataFrame:
                     pa.array([symbols[a:b].tobytes() for a, b in zip(words.offsets, words.offsets[1:])], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(rare), pa.array(words.hash[~known].view(np.int64))),
                     pa.array(np.bincount(text[known], minlength=texts)),
-                    pa.array(np.bincount(text[known], logs[at[known]], minlength=texts))],
+                    pa.array(np.bincount(text[known], logs[at[known]], minlength=texts).astype(float))],
                     ["doc_id", "held_out", "symbols", "rare", "frequent", "frequent_log"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), flag.alias("held_out"))
