@@ -95,20 +95,22 @@ def _nearest(centroids: list[list[float]]) -> F.Column:
 
 
 def _means(assigned: DataFrame) -> dict[int, list[float]]:
-    rows = (assigned.groupBy("segment")
-            .agg(*[F.avg(f"z_{c}").alias(c) for c in FEATURES]).collect())  # at most k rows
+    # equal members have exactly their own value as mean, free of rounding
+    means = [F.when(F.min(f"z_{c}") == F.max(f"z_{c}"), F.min(f"z_{c}")).otherwise(F.avg(f"z_{c}"))
+             .alias(c) for c in FEATURES]
+    rows = assigned.groupBy("segment").agg(*means).collect()  # at most k rows
     return {r["segment"]: [r[c] for c in FEATURES] for r in rows}
 
 
-def kmeans_segments(spark: SparkSession, features: DataFrame, k: int = 4, seed: int = 7,
-                    max_rounds: int = 50) -> tuple[DataFrame, DataFrame]:
+def kmeans_segments(spark: SparkSession, features: DataFrame, k: int = 4, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Cluster persons into ``k`` segments on standardized RFM features.
 
     Seeds come from Spark ML's k-means (k-means|| initialisation, Lloyd
-    iterations, distributed over the persons); a few further Lloyd rounds
-    in plain DataFrame code then make the result self-consistent: every
-    centroid is the mean of its members and every person sits with a
-    nearest centroid.  Segments are numbered by ascending centroid
+    iterations, distributed over the persons); further Lloyd rounds in plain
+    DataFrame code run until nobody is nearer to another centroid.  Where a
+    centroid is missing or loses its members, the person farthest from all
+    centroids becomes one, so ``k`` segments are used if there are as many
+    different persons.  Segments are numbered by ascending centroid
     monetary value.  Returns ``(segments, centroids)``; the centroid table
     (k rows, with the standardization constants) assigns new persons.
     Only the k centroids and six standardization numbers reach the driver.
@@ -129,24 +131,32 @@ def kmeans_segments(spark: SparkSession, features: DataFrame, k: int = 4, seed:
         model = KMeans(k=k_eff, seed=seed, maxIter=100, tol=0.0, featuresCol="_v").fit(vec)
         centroids = [list(map(float, c)) for c in model.clusterCenters()]
 
-    assigned = ensure.withColumn("segment", _nearest(centroids))
-    for _ in range(max_rounds):
+    def fill(centroids: list[list[float]]) -> list[list[float]]:
+        while len(centroids) < k_eff:
+            far = (ensure.orderBy(_distance_to_nearest(centroids).desc())
+                   .select(*[f"z_{c}" for c in FEATURES]).first())
+            centroids = [*centroids, list(map(float, far))]
+        return centroids
+
+    centroids, seen = fill(centroids), set()
+    while True:
+        assigned = ensure.withColumn("segment", _nearest(centroids))
         means = _means(assigned)
-        if len(means) < min(k_eff, distinct_points):
-            # an emptied centroid restarts at the person farthest from their centroid
-            far = (assigned.withColumn("_d", _distance_to_nearest(centroids))
-                   .orderBy(F.desc("_d")).select(*[f"z_{c}" for c in FEATURES]).first())
-            for i in range(k_eff):
-                if i not in means:
-                    means[i] = [float(far[f"z_{c}"]) for c in FEATURES]
-                    break
-        new_centroids = [means.get(i, centroids[i]) for i in range(k_eff)]
-        reassigned = ensure.withColumn("segment", _nearest(new_centroids))
-        moved = ensure.where(_nearest(centroids) != _nearest(new_centroids)).limit(1).count()
-        centroids, assigned = new_centroids, reassigned
-        if moved == 0:
-            # same members as the means were taken from: centroids are member means
+        state = str(sorted(means.items()))
+        if state in seen:  # only rounding still swaps members
+            break
+        seen.add(state)
+        renewed = fill(list(means.values())) if means else centroids
+        if means and len(means) == k_eff:
+            renewed = [means[i] for i in range(k_eff)]
+            # rounding of the means may swap equally near centroids; that is no move
+            own = F.element_at(F.array(*_distances(renewed)), F.col("segment") + 1)
+            if assigned.where(own - _distance_to_nearest(renewed) > 1e-9).isEmpty():
+                centroids = renewed
+                break
+        elif not means:
             break
+        centroids = renewed
 
     # number segments by ascending centroid monetary (z-scores keep the order)
     order = sorted(range(k_eff), key=lambda i: (centroids[i][2], i))

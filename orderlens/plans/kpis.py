@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import churn, customers, delivery, enrich, regional, sellers
-from orderlens.session import output_root
+from orderlens.session import ensure_checkpoint_dir, output_root
 from orderlens.sources.export import export_csv
 from orderlens.sources.tables import load_tables
 
@@ -27,9 +27,11 @@ def kpi_folder(spark: SparkSession, name: str, kpi_root: str | None = None) -> s
 def publish(spark: SparkSession, df: DataFrame, name: str, kpi_root: str | None = None) -> DataFrame:
     """Write ``df`` as the KPI ``name`` and hand the KPI back for further use.
 
-    The returned DataFrame is the KPI itself, not a read of the CSV: a
-    one-column row holding NULL is an empty line in CSV, which readers skip.
+    The KPI is computed once, into a checkpoint that both the file and the
+    returned DataFrame read.
     """
+    ensure_checkpoint_dir(spark)
+    df = df.checkpoint()
     export_csv(df, kpi_folder(spark, name, kpi_root))
     return df
 

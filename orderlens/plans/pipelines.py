@@ -151,6 +151,10 @@ NOTEBOOK_KPIS = ("delayed_order_lines", "avg_shipping_time", "revenue_by_custome
                  "avg_return_processing_time", "delivery_time_by_state", "churn_rate_by_state")
 
 
+DAILY_TABLES = ("shop_orders", "order_items", "products", "shop_customers", "geolocation",
+                "order_payments")
+
+
 def publish_kpis(spark: SparkSession, tables: Mapping[str, DataFrame], out_root: str,
                  names: Sequence[str] = DAILY_KPIS, days: int = 180,
                  below_score: int = 3, concurrent: int = 4) -> DataFrame:
@@ -175,7 +179,7 @@ def publish_kpis(spark: SparkSession, tables: Mapping[str, DataFrame], out_root:
 def daily_kpi_publish(spark: SparkSession, root: str, out_root: str | None = None,
                       days: int = 180) -> DataFrame:
     """The daily job: the standard KPI set from the raw tables, one CSV folder per KPI."""
-    tables = load_tables(spark, root)
+    tables = load_tables(spark, root, tables=DAILY_TABLES)
     target = out_root or f"{output_root(spark)}/daily"
     return publish_kpis(spark, tables, target, DAILY_KPIS, days)
 
@@ -183,7 +187,7 @@ def daily_kpi_publish(spark: SparkSession, root: str, out_root: str | None = Non
 def notebook_kpi_export(spark: SparkSession, root: str, out_root: str | None = None,
                         days: int = 180, below_score: int = 3) -> DataFrame:
     """The full analysis run: the twelve exported KPIs, one CSV folder per KPI."""
-    tables = load_tables(spark, root)
+    tables = load_tables(spark, root, tables=(*DAILY_TABLES, "order_reviews"))
     target = out_root or f"{output_root(spark)}/analysis"
     return publish_kpis(spark, tables, target, NOTEBOOK_KPIS, days, below_score)
 

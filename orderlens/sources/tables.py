@@ -38,9 +38,9 @@ def table_path(root: str, table: str, fmt: str = "parquet") -> str:
 def bind(df: DataFrame, table: str) -> DataFrame:
     """Bind ``df`` to the declared columns of ``table`` by name.
 
-    Declared columns are cast to their declared types in place (a value
-    that does not parse becomes NULL rather than failing the load); columns
-    the schema does not name keep their position and value.  A missing
+    Declared columns are cast to their declared types in place; a value
+    that does not parse or fit fails the query that reads it, naming table,
+    column and value.  Columns the schema does not name keep their position and value.  A missing
     declared column raises :class:`MissingColumnError`.
     """
     declared = dict(TABLES[table])
@@ -51,7 +51,11 @@ def bind(df: DataFrame, table: str) -> DataFrame:
     out: list[Column] = []
     for name, dtype in df.dtypes:
         if name in declared and dtype != declared[name].simpleString():
-            out.append(F.col(name).try_cast(declared[name]).alias(name))
+            value = F.col(name).try_cast(declared[name])
+            problem = F.concat(F.lit(f"{table}.{name}: no {declared[name].simpleString()}: "),
+                               F.col(name).cast("string"))
+            out.append(F.when(value.isNull() & F.col(name).isNotNull(), F.raise_error(problem))
+                       .otherwise(value).alias(name))
         else:
             out.append(F.col(name))
     return df.select(*out)

@@ -16,9 +16,7 @@ Rows may arrive arbitrarily late, so by default joins and de-duplication
 keep their keys in the state store without a watermark; the state grows
 with the number of distinct orders, which is why the jobs ask for the
 RocksDB state store (with changelog checkpoints) when the session still
-uses the in-memory default.  The de-duplicating jobs accept
-``max_lateness`` to bound their state with a watermark instead, at the
-price of dropping rows that arrive later than that.
+uses the in-memory default.
 
 ``run_*`` functions start a query, wait until the available input is
 processed and return the result table; by default they use fresh folders
@@ -135,46 +133,35 @@ def delayed_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> D
             .select(*DELAYED_LINE_COLUMNS))
 
 
-def distinct_order_stream(orders: DataFrame, columns: list[str],
-                          max_lateness: str | None = None) -> DataFrame:
+def distinct_order_stream(orders: DataFrame, columns: list[str]) -> DataFrame:
     """Each order id once, keeping ``columns``.
 
-    By default every order id ever seen is kept in the state store, so a
-    copy arriving any time later is still recognised.  With
-    ``max_lateness`` (for example ``"30 days"``) a watermark on the
-    purchase time bounds the state instead: ids are forgotten, and rows
-    whose purchase is older than the watermark are dropped, once the
-    stream has moved that far past them.
+    Every order id ever seen stays in the state store, so a copy arriving
+    any time later is still recognised.
     """
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    if max_lateness is None:
-        return orders.select(*cols).dropDuplicates(["order_id"])
-    # watermarks need a zoned timestamp; only the gap between events matters here
-    timed = orders.select(*cols, F.col("order_purchase_timestamp").cast("timestamp")
-                          .alias("_event_time"))
-    return (timed.withWatermark("_event_time", max_lateness)
-            .dropDuplicatesWithinWatermark(["order_id"]).drop("_event_time"))
+    return orders.select(*cols).dropDuplicates(["order_id"])
 
 
-def order_status_counts(orders: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def order_status_counts(orders: DataFrame) -> DataFrame:
     """Distinct orders per status; copies of an order count once however late they come."""
-    return (distinct_order_stream(orders, ["order_status"], max_lateness)
+    return (distinct_order_stream(orders, ["order_status"])
             .groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count")))
 
 
-def daily_purchase_counts(orders: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def daily_purchase_counts(orders: DataFrame) -> DataFrame:
     """Distinct orders per purchase date, late orders updating their day's row."""
-    return (distinct_order_stream(orders, ["order_purchase_timestamp"], max_lateness)
+    return (distinct_order_stream(orders, ["order_purchase_timestamp"])
             .groupBy(day("order_purchase_timestamp").alias("purchase_date"))
             .agg(F.count(F.lit(1)).alias("order_count")))
 
 
-def late_deliveries(orders: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def late_deliveries(orders: DataFrame) -> DataFrame:
     """Each order once, when seen delivered on a later day than estimated."""
     late = orders.where(day("order_delivered_customer_date") > day("order_estimated_delivery_date"))
     cols = ["customer_id", "order_status", "order_estimated_delivery_date",
             "order_delivered_customer_date"]
-    return (distinct_order_stream(late, cols, max_lateness)
+    return (distinct_order_stream(late, cols)
             .withColumn("days_late", days_between("order_delivered_customer_date",
                                                   "order_estimated_delivery_date")))
 
@@ -205,12 +192,11 @@ def run_delayed_lines_stream(spark: SparkSession, root: str,
 
 def run_order_status_counts_stream(spark: SparkSession, root: str,
                                    folders: StreamFolders | None = None,
-                                   files_per_trigger: int = 1,
-                                   max_lateness: str | None = None) -> DataFrame:
+                                   files_per_trigger: int = 1) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "order_status_counts")
     orders = table_stream(spark, root, "shop_orders", files_per_trigger)
-    _await(_upsert(order_status_counts(orders, max_lateness), folders, ["order_status"]))
+    _await(_upsert(order_status_counts(orders), folders, ["order_status"]))
     schema = T.StructType([T.StructField("order_status", T.StringType()),
                            T.StructField("order_count", T.LongType())])
     return read_keyed(spark, folders.output, schema).select(*schema.names)
@@ -218,12 +204,11 @@ def run_order_status_counts_stream(spark: SparkSession, root: str,
 
 def run_daily_purchase_counts_stream(spark: SparkSession, root: str,
                                      folders: StreamFolders | None = None,
-                                     files_per_trigger: int = 1,
-                                     max_lateness: str | None = None) -> DataFrame:
+                                     files_per_trigger: int = 1) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "daily_purchase_counts")
     orders = table_stream(spark, root, "shop_orders", files_per_trigger)
-    _await(_upsert(daily_purchase_counts(orders, max_lateness), folders, ["purchase_date"]))
+    _await(_upsert(daily_purchase_counts(orders), folders, ["purchase_date"]))
     schema = T.StructType([T.StructField("purchase_date", T.DateType()),
                            T.StructField("order_count", T.LongType())])
     return read_keyed(spark, folders.output, schema).select(*schema.names)
@@ -231,12 +216,11 @@ def run_daily_purchase_counts_stream(spark: SparkSession, root: str,
 
 def run_late_deliveries_stream(spark: SparkSession, root: str,
                                folders: StreamFolders | None = None,
-                               files_per_trigger: int = 1,
-                               max_lateness: str | None = None) -> DataFrame:
+                               files_per_trigger: int = 1) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "late_deliveries")
     orders = table_stream(spark, root, "shop_orders", files_per_trigger)
-    _await(_append(late_deliveries(orders, max_lateness), folders))
+    _await(_append(late_deliveries(orders), folders))
     return spark.read.parquet(folders.output).select(
         "order_id", "customer_id", "order_status", "order_estimated_delivery_date",
         "order_delivered_customer_date", "days_late")

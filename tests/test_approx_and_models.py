@@ -157,3 +157,14 @@ def test_kmeans_handles_identical_and_missing_persons(spark):
     assert cen.count() == 1
     seg, cen = segments.kmeans_segments(spark, same.limit(0), k=4)
     assert seg.count() == 0
+
+
+def test_kmeans_uses_every_segment_on_widely_spread_persons(spark):
+    from orderlens.operators import segments
+
+    # made-up persons: most spent nothing, a few thirty times more than the one before
+    rows = [(f"p{i}", 10, 1, float(30 ** (i - 290)) if i > 290 else 0.0) for i in range(300)]
+    persons = spark.createDataFrame(rows, "customer_unique_id string, recency_days int, frequency long, monetary double")
+    for k in (4, 8):
+        seg, _ = segments.kmeans_segments(spark, persons, k=k)
+        assert seg.select("segment").distinct().count() == k

@@ -173,14 +173,14 @@ def test_registered_views_answer_sql(spark):
     assert n == t["order_items"].join(t["shop_orders"], "order_id").count()
 
 
-def test_unparsable_csv_values_become_null(spark, scratch):
+def test_unparsable_csv_values_fail_the_load(spark, scratch):
     path = os.path.join(scratch, "sellers.csv")
     with open(path, "w") as f:
         f.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\n")
         f.write("s1,not-a-zip,sao paulo,SP\n")
         f.write("s2,22222,rio,RJ\n")
-    rows = sorted(read_table(spark, scratch, "sellers", fmt="csv").collect())
-    assert [r["seller_zip_code_prefix"] for r in rows] == [None, 22222]
+    with pytest.raises(Exception, match="sellers.seller_zip_code_prefix: no int: not-a-zip"):
+        read_table(spark, scratch, "sellers", fmt="csv").collect()
 
 
 def test_distinct_row_count_matches_full_comparison_on_tricky_rows(spark):

@@ -116,13 +116,3 @@ def test_rerun_without_new_files_changes_nothing(spark, scratch):
     first = rows_of_spark(S.run_order_status_counts_stream(spark, root, folders=folders))
     again = rows_of_spark(S.run_order_status_counts_stream(spark, root, folders=folders))
     assert Counter(first) == Counter(again)
-
-
-def test_bounded_lateness_gives_the_same_counts_when_nothing_is_that_late(spark, scratch):
-    from functools import partial
-
-    run = partial(S.run_order_status_counts_stream, max_lateness="3650 days")
-    out = two_waves(spark, scratch, ["shop_orders"], [], run)
-    orders = load_tables(spark, data_dir("odd"), tables=["shop_orders"])["shop_orders"]
-    expected = orders.select("order_id", "order_status").distinct().groupBy("order_status").count()
-    same_multiset(out, expected)
