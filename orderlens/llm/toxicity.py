@@ -59,15 +59,15 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: float, steps: in
     """Weights (the last is the intercept) of an L2-penalised logistic regression.
 
     Accelerated gradient steps of a length that the curvature's bound
-    allows, so the fit converges for any input.
+    allows, so the fit converges for any input.  The last column of ``rows``
+    is 1; everything has its type, so no copy of it is made.
     """
-    rows = np.c_[rows, np.ones(len(rows))]
-    vector = np.ones(rows.shape[1])
+    labels, vector = labels.astype(rows.dtype), np.ones(rows.shape[1], rows.dtype)
     for _ in range(20):
         vector = rows.T @ (rows @ vector)
         vector /= np.linalg.norm(vector)
-    step = 1 / (0.3 * np.linalg.norm(rows @ vector) ** 2 / len(rows) + penalty)
-    weights = previous = np.zeros(rows.shape[1])
+    step = float(1 / (0.3 * np.linalg.norm(rows @ vector) ** 2 / len(rows) + penalty))
+    weights = previous = np.zeros(rows.shape[1], rows.dtype)
     for k in range(steps):
         ahead = weights + k / (k + 3) * (weights - previous)
         error = 1 / (1 + np.exp(-np.clip(rows @ ahead, -30, 30))) - labels
@@ -126,10 +126,12 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_features
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch["toxic"]], ["at", "toxic"])
 
     rows = sample.mapInArrow(mark, "at array<int>, toxic long").toArrow()
-    table, toxic = np.zeros((len(rows), len(features)), np.float32), rows["toxic"].to_numpy().astype(float)
+    table, toxic = np.zeros((len(rows), len(features) + 1), np.float32), rows["toxic"].to_numpy().astype(float)
     at = rows["at"].combine_chunks()
     table[np.repeat(np.arange(len(rows)), at.value_lengths().to_numpy(zero_copy_only=False)), at.flatten().to_numpy()] = 1
-    weights = fit_logistic(table * model.weights.astype(np.float32), toxic, penalty)
+    table *= np.append(model.weights, 0).astype(np.float32)
+    table[:, -1] = 1
+    weights = fit_logistic(table, toxic, penalty).astype(float)
     shift = np.log(totals[1] / totals[0]) - np.log(used[1] / used[0])
     return ToxicityModel(model.features, model.weights * weights[:-1], float(weights[-1] + shift))
 
