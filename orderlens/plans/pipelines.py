@@ -70,38 +70,25 @@ def orders_validation_quarantine(spark: SparkSession, root: str,
 # --- merges -------------------------------------------------------------------------
 
 def merge_batches(spark: SparkSession, batches: Sequence[DataFrame], target: str,
-                  keys: list[str], schema: T.StructType, cluster_by=None,
-                  buckets: int = 32) -> DataFrame:
+                  keys: list[str], schema: T.StructType) -> DataFrame:
     """Upsert each batch in turn into the keyed table at ``target``; returns the final table."""
     for batch in batches:
-        merge_into(spark, batch, target, keys, buckets, cluster_by=cluster_by)
-    return read_keyed(spark, target, schema).select(*schema.names)
-
-
-# an order's purchase month and a line's deadline month never change, so
-# re-sent recent rows only rewrite recent partitions
-def order_cluster():
-    return F.date_format("order_purchase_timestamp", "yyyy-MM")
-
-
-def line_cluster():
-    return F.date_format("shipping_limit_date", "yyyy-MM")
+        merge_into(spark, batch.select(*schema.names), target, keys)
+    return read_keyed(spark, target, keys, schema)
 
 
 def clean_orders_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert the raw orders into a clean orders table keyed by ``order_id``."""
     (orders,) = load_tables(spark, root, tables=["shop_orders"]).values()
     where = target or scratch_folder(spark, "clean_orders")
-    return merge_batches(spark, [orders], where, ["order_id"], struct_type("shop_orders"),
-                         cluster_by=order_cluster(), buckets=8)
+    return merge_batches(spark, [orders], where, ["order_id"], struct_type("shop_orders"))
 
 
 def clean_order_lines_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert the raw order lines into a clean lines table keyed by ``(order_id, order_item_id)``."""
     (items,) = load_tables(spark, root, tables=["order_items"]).values()
     where = target or scratch_folder(spark, "clean_order_lines")
-    return merge_batches(spark, [items], where, ["order_id", "order_item_id"],
-                         struct_type("order_items"), cluster_by=line_cluster(), buckets=8)
+    return merge_batches(spark, [items], where, ["order_id", "order_item_id"], struct_type("order_items"))
 
 
 # --- publishing ---------------------------------------------------------------------

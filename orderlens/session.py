@@ -76,25 +76,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{output_root(spark)}/runs/{purpose}/{run_id()}"
 
 
-def recommended_settings(input_bytes: int, executor_cores: int = 4,
-                         target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
-    """Session settings sized for an input of ``input_bytes`` (Parquet, compressed).
-
-    Shuffle partitions are sized so a partition of the largest shuffle (the
-    order lines) is about ``target_partition_bytes`` before adaptive
-    execution coalesces small ones; skewed partitions are split by the
-    adaptive skew-join rule.  Returned as strings for ``SparkSession.builder.config``.
-    """
-    partitions = min(100_000, max(executor_cores * 2, int(input_bytes // target_partition_bytes)))
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(512 * 1024 ** 2),
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop filesystem that holds ``path``, and ``path`` as one of its paths."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path

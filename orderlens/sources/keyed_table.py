@@ -1,107 +1,74 @@
 """A persistent Parquet table kept unique by key, updated by upserts.
 
-Rows are stored as Hive-style partitions ``_cluster=<c>/_bucket=<b>``: an
-optional coarse cluster value derived from the row (for orders, their
-purchase month, which never changes for an order) and a hash bucket of the
-key.  A merge rewrites only the partitions its batch touches: it reads
-those partitions, drops the rows whose key the batch brings again, adds
-the batch rows, cuts the lineage with a reliable checkpoint and replaces
-just those partitions with Spark's dynamic partition overwrite.  A key
-lives in exactly one partition, so:
-
-* merging the same batch twice leaves the table unchanged;
+Each merge writes its batch, one row per key, to a new folder
+``merge-<number>`` of the table; readers take every key's row from the
+latest merge that holds it.  A merge counts once Spark has marked its
+folder complete (``_SUCCESS``) and never touches earlier folders, so:
+
+* a stopped merge changes nothing and can simply be run again;
+* merging the same batch twice leaves the table's rows unchanged;
 * batches merged in any order give the same table when equal keys carry
   equal rows;
-* a stopped merge can simply be run again: each partition is rebuilt from
-  its current content plus the batch, which never duplicates a key.
+* the work of a merge grows with its batch, not with the table.
 
-Work per merge grows with the touched partitions, not with the table.
-Batches of recent rows touch only recent clusters, so choose the cluster
-column so that updates concentrate, and enough buckets that one
-partition stays a few hundred megabytes.
+Now and then a merge also writes the whole table to ``whole-<number>``, from
+which readers then start.  Folders with smaller numbers are no longer read
+after that and may be removed once no reader uses them.  Merges of one table
+run one after another.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.session import ensure_checkpoint_dir
+from orderlens.session import file_system
 
-BUCKET = "_bucket"
-CLUSTER = "_cluster"
-HIDDEN = (CLUSTER, BUCKET)
+MERGE = "_merge"
 
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _folders(spark: SparkSession, path: str, inside: str = "") -> list[tuple[int, str]]:
+    """Number and name of each of the table's folders, in order; ``inside`` names a file they must hold."""
+    fs, pattern = file_system(spark, f"{path}/*-*{inside}")
+    found = [status.getPath() for status in fs.globStatus(pattern) or []]
+    names = [(p.getParent() if inside else p).getName() for p in found]
+    return sorted((int(name.split("-")[1]), name) for name in names)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its Hadoop filesystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+def _current(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """The complete folders that make up the table: the latest whole copy and the merges after it."""
+    complete = _folders(spark, path, "/_SUCCESS")
+    start = max((number for number, name in complete if name.startswith("whole")), default=0)
+    return [(number, name) for number, name in complete if number >= start]
 
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The current rows of the table at ``path`` (empty with ``schema`` when absent)."""
-    if not exists(spark, path):
-        if schema is None:
-            raise FileNotFoundError(path)
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(*HIDDEN)
+def _write(rows: DataFrame, path: str, kind: str) -> None:
+    number = max((n for n, _ in _folders(rows.sparkSession, path)), default=0) + 1
+    rows.withColumn(MERGE, F.lit(number).cast("long")).write.parquet(f"{path}/{kind}-{number:09d}")
 
 
-def _touched_filter(touched: list[tuple[str, int]]) -> Column:
-    """Partition filter selecting exactly the touched (cluster, bucket) pairs."""
-    by_cluster: dict[str, list[int]] = {}
-    for cluster, bucket in touched:
-        by_cluster.setdefault(cluster, []).append(bucket)
-    terms = [(F.col(CLUSTER) == F.lit(c)) & F.col(BUCKET).isin(bs) for c, bs in by_cluster.items()]
-    return reduce(lambda a, b: a | b, terms)
+def read_keyed(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The current rows of the table at ``path``; none before its first merge."""
+    folders = [f"{path}/{name}" for _, name in _current(spark, path)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(MERGE, T.LongType())])).parquet(*folders)
+    if len(folders) > 1:
+        latest = Window.partitionBy(*keys).orderBy(F.desc(MERGE))
+        rows = rows.withColumn("_age", F.row_number().over(latest)).where("_age = 1")
+    return rows.select(*schema.names)
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-               buckets: int = 32, bucket_by: list[str] | None = None,
-               cluster_by: Column | None = None) -> DataFrame:
+               whole_every: int = 50) -> None:
     """Upsert ``updates`` into the keyed table at ``path`` (created on first use).
 
     Within the batch one row per key is kept; that row replaces any
-    existing row with an equal key (NULL keys compare equal).  Rows are
-    bucketed by ``bucket_by`` (a prefix of the key, default the whole key),
-    so readers that know those columns can prune buckets.  ``cluster_by``
-    is an expression over the row that must be the same for every version
-    of a key (for example the month of an immutable timestamp).  Returns the
-    merged batch (one row per key, materialized), for callers that need it
-    again without recomputing their input.
+    existing row with an equal key (NULL keys compare equal).  All batches
+    have the same columns.  After every ``whole_every`` merges the whole
+    table is written anew, which bounds the folders a reader opens.
     """
-    ensure_checkpoint_dir(spark)
-    # a letter prefix keeps partition discovery from reading clusters as dates or numbers
-    cluster = (F.concat(F.lit("c"), F.coalesce(cluster_by.cast("string"), F.lit("none")))
-               if cluster_by is not None else F.lit("all"))
-    batch = (updates.dropDuplicates(keys)
-             .withColumn(CLUSTER, cluster)
-             .withColumn(BUCKET, bucket_of(bucket_by or keys, buckets)))
-    # evaluate the batch exactly once (a streaming micro-batch must not be recomputed)
-    batch = batch.checkpoint(eager=True)
-    # one row per touched partition: bounded by clusters x buckets
-    touched = [(r[0], r[1]) for r in batch.select(CLUSTER, BUCKET).distinct().collect()]
-    if not touched:
-        return batch.drop(*HIDDEN)
-    if exists(spark, path):
-        current = spark.read.parquet(path)
-        kept = current.where(_touched_filter(touched)).select(*batch.columns)
-        same_key = reduce(lambda a, b: a & b,
-                          [kept[k].eqNullSafe(batch[k]) for k in keys])
-        kept = kept.join(batch.select(*keys), same_key, "left_anti")
-        rebuilt = kept.unionByName(batch)
-    else:
-        rebuilt = batch
-    staged = rebuilt.checkpoint(eager=True)
-    (staged.repartition(CLUSTER, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(CLUSTER, BUCKET).parquet(path))
-    return batch.drop(*HIDDEN)
+    _write(updates.dropDuplicates(keys), path, "merge")
+    if len(_current(spark, path)) > whole_every:
+        _write(read_keyed(spark, path, keys, updates.schema), path, "whole")

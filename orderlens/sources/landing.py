@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.session import file_system, run_id
 from orderlens.sources.tables import table_path
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
@@ -15,22 +17,38 @@ COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
 
 
 def land_table(df: DataFrame, uri: str) -> int:
-    """Write one typed table as Parquet at ``uri``, replacing the earlier landing.
-
-    Files become visible only when Spark's output committer commits the
-    job, so readers never see a half-written set of part files.  The row
-    count is observed while writing.
-    """
+    """Write one typed table as Parquet to the new folder ``uri``; returns its rows, counted while writing."""
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(uri)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(uri)
     return int(obs.get["rows"])
 
 
-def land_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root_uri: str) -> DataFrame:
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, old = file_system(spark, source)
+    _, new = file_system(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def land_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root_uri: str,
+                concurrent: int = 4) -> DataFrame:
     """Land every table under ``root_uri`` as ``<table>.parquet``; returns ``(table_name, row_count)``.
 
-    The landed root can be read back with
-    :func:`orderlens.sources.tables.load_tables`.
+    All tables are first written to a new folder ``_runs/<run>`` under the
+    root, so a run that stops or fails while writing leaves the earlier
+    landing as it was.  Then each earlier table moves to ``_runs/<run>/replaced``
+    and the new one takes its place; nothing is deleted, and replaced copies
+    can be removed when nobody needs them.  The landed root can be read back
+    with :func:`orderlens.sources.tables.load_tables`.
     """
-    counts = [(name, land_table(df, table_path(root_uri, name))) for name, df in tables.items()]
+    run = f"{root_uri.rstrip('/')}/_runs/{run_id()}"
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        counts = list(pool.map(lambda name: (name, land_table(tables[name], table_path(run, name))), tables))
+    for name in tables:
+        target = table_path(root_uri, name)
+        fs, path = file_system(spark, target)
+        if fs.exists(path):
+            _move(spark, target, table_path(f"{run}/replaced", name))
+        _move(spark, table_path(run, name), target)
     return spark.createDataFrame(counts, COUNT_SCHEMA)

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over arriving order, line, payment and review files.
 
 Each table arrives as Parquet files in a folder (or is one Parquet file);
-files are taken in arrival order, ``files_per_trigger`` per micro-batch.
+files are taken in arrival order, about ``bytes_per_trigger`` per micro-batch
+(one file at least).
 Every job keeps its progress in a checkpoint folder and its output in a
 table folder, both in shared storage; a restart with the same two folders
 resumes after the last committed batch, neither losing nor repeating rows:
@@ -35,8 +36,8 @@ from pyspark.sql import types as T
 from orderlens.functions import day, days_between
 from orderlens.operators.delivery import DELAYED_LINE_COLUMNS
 from orderlens.operators.enrich import late_to_carrier
-from orderlens.session import ensure_checkpoint_dir, scratch_folder
-from orderlens.sources.keyed_table import BUCKET, HIDDEN, bucket_of, merge_into, read_keyed
+from orderlens.session import file_system, scratch_folder
+from orderlens.sources.keyed_table import merge_into, read_keyed
 from orderlens.sources.schema import struct_type
 from orderlens.sources.tables import read_table, table_path
 
@@ -46,6 +47,8 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
 MEMORY_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                    "HDFSBackedStateStoreProvider")
 
+BATCH_BYTES = 16 * 1024 ** 3
+
 
 @dataclass(frozen=True)
 class StreamFolders:
@@ -72,17 +75,16 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
 
 
 def table_stream(spark: SparkSession, location: str, table: str,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A stream of ``table``'s rows from a folder of arriving Parquet files, or one file.
 
     ``location`` is either that folder or the root holding ``<table>.parquet``.
     """
     path = table_path(location, table) if not location.rstrip("/").endswith(".parquet") else location
     reader = (spark.readStream.schema(struct_type(table))
-              .option("maxFilesPerTrigger", files_per_trigger))
-    listing = spark.read.parquet(path).inputFiles()
-    single_file = len(listing) == 1 and posixpath.basename(listing[0]) == posixpath.basename(path)
-    if single_file:
+              .option("maxBytesPerTrigger", bytes_per_trigger))
+    fs, location_path = file_system(spark, path)
+    if fs.getFileStatus(location_path).isFile():
         return (reader.option("pathGlobFilter", posixpath.basename(path))
                 .parquet(posixpath.dirname(path.rstrip("/"))))
     return reader.parquet(path)
@@ -176,15 +178,30 @@ def low_review_alerts(reviews: DataFrame, orders: DataFrame, below_score: int =
                     .alias("return_processing_time")))
 
 
+def lifetime_values(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Exact sum of each person's payments, from a payment stream and the order and customer tables.
+
+    Payments already seen and each person's sum are kept as state, so a
+    batch adds its new payments to the persons it touches and reads no
+    earlier payment again.
+    """
+    once = (payments.select("order_id", "payment_sequential", "payment_value")
+            .dropDuplicates(["order_id", "payment_sequential"]))
+    owners = (orders.select("order_id", "customer_id").join(customers, "customer_id")
+              .select("order_id", "customer_unique_id").distinct())
+    return (once.join(owners, "order_id").groupBy("customer_unique_id")
+            .agg(F.sum("payment_value").cast("double").alias("lifetime_value")))
+
+
 # --- runnable jobs -----------------------------------------------------------------
 
 def run_delayed_lines_stream(spark: SparkSession, root: str,
                              folders: StreamFolders | None = None,
-                             files_per_trigger: int = 1) -> DataFrame:
+                             bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "delayed_lines")
-    stream = delayed_lines(table_stream(spark, root, "order_items", files_per_trigger),
-                           table_stream(spark, root, "shop_orders", files_per_trigger),
+    stream = delayed_lines(table_stream(spark, root, "order_items", bytes_per_trigger),
+                           table_stream(spark, root, "shop_orders", bytes_per_trigger),
                            read_table(spark, root, "products"))
     _await(_append(stream, folders))
     return spark.read.parquet(folders.output).select(*DELAYED_LINE_COLUMNS)
@@ -192,34 +209,34 @@ def run_delayed_lines_stream(spark: SparkSession, root: str,
 
 def run_order_status_counts_stream(spark: SparkSession, root: str,
                                    folders: StreamFolders | None = None,
-                                   files_per_trigger: int = 1) -> DataFrame:
+                                   bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "order_status_counts")
-    orders = table_stream(spark, root, "shop_orders", files_per_trigger)
+    orders = table_stream(spark, root, "shop_orders", bytes_per_trigger)
     _await(_upsert(order_status_counts(orders), folders, ["order_status"]))
     schema = T.StructType([T.StructField("order_status", T.StringType()),
                            T.StructField("order_count", T.LongType())])
-    return read_keyed(spark, folders.output, schema).select(*schema.names)
+    return read_keyed(spark, folders.output, ["order_status"], schema)
 
 
 def run_daily_purchase_counts_stream(spark: SparkSession, root: str,
                                      folders: StreamFolders | None = None,
-                                     files_per_trigger: int = 1) -> DataFrame:
+                                     bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "daily_purchase_counts")
-    orders = table_stream(spark, root, "shop_orders", files_per_trigger)
+    orders = table_stream(spark, root, "shop_orders", bytes_per_trigger)
     _await(_upsert(daily_purchase_counts(orders), folders, ["purchase_date"]))
     schema = T.StructType([T.StructField("purchase_date", T.DateType()),
                            T.StructField("order_count", T.LongType())])
-    return read_keyed(spark, folders.output, schema).select(*schema.names)
+    return read_keyed(spark, folders.output, ["purchase_date"], schema)
 
 
 def run_late_deliveries_stream(spark: SparkSession, root: str,
                                folders: StreamFolders | None = None,
-                               files_per_trigger: int = 1) -> DataFrame:
+                               bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "late_deliveries")
-    orders = table_stream(spark, root, "shop_orders", files_per_trigger)
+    orders = table_stream(spark, root, "shop_orders", bytes_per_trigger)
     _await(_append(late_deliveries(orders), folders))
     return spark.read.parquet(folders.output).select(
         "order_id", "customer_id", "order_status", "order_estimated_delivery_date",
@@ -228,78 +245,25 @@ def run_late_deliveries_stream(spark: SparkSession, root: str,
 
 def run_low_review_alerts_stream(spark: SparkSession, root: str, below_score: int = 3,
                                  folders: StreamFolders | None = None,
-                                 files_per_trigger: int = 1) -> DataFrame:
+                                 bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "low_review_alerts")
-    stream = low_review_alerts(table_stream(spark, root, "order_reviews", files_per_trigger),
-                               table_stream(spark, root, "shop_orders", files_per_trigger),
+    stream = low_review_alerts(table_stream(spark, root, "order_reviews", bytes_per_trigger),
+                               table_stream(spark, root, "shop_orders", bytes_per_trigger),
                                below_score)
     _await(_append(stream, folders))
     return spark.read.parquet(folders.output).select("review_id", "return_processing_time")
 
 
-# --- lifetime value upserts -------------------------------------------------------------
-
-LTV_SCHEMA = T.StructType([T.StructField("customer_unique_id", T.StringType()),
-                           T.StructField("lifetime_value", T.DoubleType())])
-PAYMENT_KEYS = ["order_id", "payment_sequential"]
-
-
-def lifetime_value_batch(spark: SparkSession, batch: DataFrame, orders: DataFrame,
-                         customers: DataFrame, payments_path: str, ltv_path: str,
-                         buckets: int = 32) -> None:
-    """Fold one batch of payments into the payment table and the per-person value table.
-
-    Payments are upserted by ``(order_id, payment_sequential)``, so re-sent
-    copies and replayed batches count once.  The persons the batch touches
-    are then recomputed exactly from all stored payments of all their
-    accounts' orders and upserted by person, which keeps every step
-    idempotent.  The static tables are only narrowed by semi-joins with
-    the batch's few keys (order ids, then accounts, then persons), so a
-    batch scans them without shuffling them, and only the payment buckets
-    holding the affected orders are read.
-    """
-    merged = merge_into(spark, batch.select("order_id", "payment_sequential", "payment_value"),
-                        payments_path, PAYMENT_KEYS, buckets, bucket_by=["order_id"])
-    batch_orders = merged.select("order_id").distinct()
-    accounts = (orders.join(batch_orders, "order_id", "left_semi")
-                .select("customer_id").distinct())
-    persons = (customers.join(accounts, "customer_id", "left_semi")
-               .select("customer_unique_id").distinct())
-    owned = customers.join(persons, "customer_unique_id", "left_semi")
-    their_orders = (orders.join(owned, "customer_id")
-                    .select("order_id", "customer_unique_id").distinct())
-    their_orders = their_orders.checkpoint(eager=True)  # read twice below
-    touched = sorted(r[0] for r in their_orders.select(
-        bucket_of(["order_id"], buckets).alias("b")).distinct().collect())  # at most `buckets`
-    if not touched:
-        return
-    # partition pruning: only the buckets holding these persons' orders are read
-    stored = (spark.read.parquet(payments_path).where(F.col(BUCKET).isin(touched))
-              .drop(*HIDDEN))
-    values = (stored.join(their_orders, "order_id")
-              .groupBy("customer_unique_id")
-              .agg(F.sum("payment_value").cast("double").alias("lifetime_value")))
-    merge_into(spark, values, ltv_path, ["customer_unique_id"])
-
-
 def run_lifetime_value_upsert_stream(spark: SparkSession, root: str,
                                      folders: StreamFolders | None = None,
-                                     buckets: int = 32, files_per_trigger: int = 1) -> DataFrame:
+                                     bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Keep per-person lifetime value current as payment files arrive."""
-    ensure_checkpoint_dir(spark)
+    _prefer_rocksdb(spark)
     folders = folders or StreamFolders.fresh(spark, "lifetime_value")
-    payments_path = f"{folders.output}/payments"
-    ltv_path = f"{folders.output}/lifetime_value"
-    orders = read_table(spark, root, "shop_orders").select("order_id", "customer_id")
-    customers = read_table(spark, root, "shop_customers").select("customer_id",
-                                                                  "customer_unique_id")
-
-    def fold(batch: DataFrame, _epoch: int) -> None:
-        lifetime_value_batch(spark, batch, orders, customers, payments_path, ltv_path, buckets)
-
-    query = (table_stream(spark, root, "order_payments", files_per_trigger)
-             .writeStream.foreachBatch(fold)
-             .option("checkpointLocation", folders.checkpoint).trigger(availableNow=True).start())
-    _await(query)
-    return read_keyed(spark, ltv_path, LTV_SCHEMA).select(*LTV_SCHEMA.names)
+    values = lifetime_values(table_stream(spark, root, "order_payments", bytes_per_trigger),
+                             read_table(spark, root, "shop_orders"), read_table(spark, root, "shop_customers"))
+    _await(_upsert(values, folders, ["customer_unique_id"]))
+    schema = T.StructType([T.StructField("customer_unique_id", T.StringType()),
+                           T.StructField("lifetime_value", T.DoubleType())])
+    return read_keyed(spark, folders.output, ["customer_unique_id"], schema)

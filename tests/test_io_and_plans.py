@@ -88,6 +88,24 @@ def test_landing_round_trip(spark, scratch):
         assert df.exceptAll(back[name]).count() == 0 and back[name].exceptAll(df).count() == 0
 
 
+def test_failed_landing_keeps_the_earlier_one(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from orderlens.sources.landing import land_tables
+
+    good = load_tables(spark, data_dir("odd"), tables=["products", "sellers"])
+    land_tables(spark, good, scratch)
+    # made-up failure while the second table is written
+    broken = good["sellers"].withColumn("seller_city", F.raise_error("stopped").cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        land_tables(spark, {**good, "sellers": broken}, scratch)
+    for _ in range(2):
+        for name, df in good.items():
+            back = read_table(spark, scratch, name)
+            assert back.count() == df.count() and df.exceptAll(back).count() == 0
+        land_tables(spark, good, scratch)
+
+
 def test_daily_publish_writes_each_kpi_and_rerun_replaces(spark, scratch):
     out = os.path.join(scratch, "daily")
     first = dict(rows_of_spark(pipelines.daily_kpi_publish(spark, data_dir("sf0.001"), out)))

@@ -47,10 +47,10 @@ def two_waves(spark, scratch, streamed, static, run):
     folders = S.StreamFolders(os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
     for table in streamed:
         land_pieces(src, root, table, PIECES // 2)
-    run(spark, root, folders=folders)
+    run(spark, root, folders=folders, bytes_per_trigger=1)
     for table in streamed:
         land_pieces(src, root, table, PIECES, start=PIECES // 2)
-    return run(spark, root, folders=folders)
+    return run(spark, root, folders=folders, bytes_per_trigger=1)
 
 
 def same_multiset(a, b):
