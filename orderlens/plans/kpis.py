@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import churn, customers, delivery, enrich, regional, sellers
+from orderlens.operators import baskets, churn, customers, delivery, enrich, regional, sellers, tracking
 from orderlens.session import ensure_checkpoint_dir, output_root
 from orderlens.sources.export import export_csv
 from orderlens.sources.tables import load_tables
@@ -337,3 +337,22 @@ def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
 def repeat_purchase_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     custs, orders = tables_of(spark, root, "shop_customers", "shop_orders")
     return churn.repeat_purchase_by_cohort(custs, orders)
+
+
+# --- orders under way and baskets -----------------------------------------------
+
+def overdue_open_orders(spark: SparkSession, root: str, as_of: _dt.date | str | None = None,
+                        kpi_root: str | None = None) -> DataFrame:
+    """The daily worklist of orders still under way after their estimated delivery day."""
+    orders, items = tables_of(spark, root, "shop_orders", "order_items")
+    return publish(spark, tracking.overdue_open_orders(orders, items, as_of), "overdue_open_orders", kpi_root)
+
+
+def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    (orders,) = tables_of(spark, root, "shop_orders")
+    return tracking.open_orders_by_day(orders)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    (items,) = tables_of(spark, root, "order_items")
+    return baskets.products_bought_together(items)

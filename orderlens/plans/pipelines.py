@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.operators import churn, customers, delivery, quality, regional
+from orderlens.operators import churn, customers, delivery, quality, regional, tracking
 from orderlens.plans.kpis import kpi_folder
-from orderlens.session import ensure_checkpoint_dir, output_root, scratch_folder
+from orderlens.session import ensure_checkpoint_dir, file_system, output_root, scratch_folder
 from orderlens.sources.export import export_csv, read_csv
 from orderlens.sources.keyed_table import merge_into, read_keyed
 from orderlens.sources.landing import land_tables
-from orderlens.sources.schema import struct_type
-from orderlens.sources.tables import load_tables
+from orderlens.sources.schema import TABLE_NAMES, struct_type
+from orderlens.sources.tables import load_tables, register_views, table_path
 
 KPI_COUNT_SCHEMA = T.StructType([T.StructField("kpi", T.StringType()),
                                  T.StructField("row_count", T.LongType())])
@@ -67,6 +67,47 @@ def orders_validation_quarantine(spark: SparkSession, root: str,
     return quality.validation_report(flagged)
 
 
+def order_tracking_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish one row per order for reports, replacing the previous dataset once the new one is complete."""
+    t = load_tables(spark, root, tables=["shop_orders", "order_items", "shop_customers", "order_reviews"])
+    rows = tracking.order_tracking(t["shop_orders"], t["order_items"], t["shop_customers"], t["order_reviews"])
+    where = target or f"{output_root(spark)}/tracking"
+    land_tables(spark, {"order_tracking": rows}, where)
+    return spark.read.parquet(table_path(where, "order_tracking"))
+
+
+# --- questions in SQL ---------------------------------------------------------------
+
+WAITING_BY_SCORE = """
+    SELECT review_score, count(*) AS pair_count, avg(fulfillment_time) AS avg_fulfillment_time
+    FROM order_reviews JOIN order_fulfillment_time USING (order_id)
+    GROUP BY review_score
+"""
+
+
+def sql_over_views(spark: SparkSession, root: str, statement: str = WAITING_BY_SCORE) -> DataFrame:
+    """Answer an SQL ``statement`` over the raw tables and three derived relations, all by name.
+
+    Every raw table found under ``root`` becomes a temporary view, and so do
+    ``order_fulfillment_time``, ``return_processing_time`` and ``frequency``
+    where their tables are there.  By default: how long customers had waited
+    at each review score.
+    """
+    def there(name: str) -> bool:
+        fs, path = file_system(spark, table_path(root, name))
+        return fs.exists(path)
+
+    views = load_tables(spark, root, tables=[name for name in TABLE_NAMES if there(name)])
+    orders, reviews = views.get("shop_orders"), views.get("order_reviews")
+    if orders is not None:
+        views["order_fulfillment_time"] = delivery.order_fulfillment_time(orders)
+        views["frequency"] = customers.purchase_frequency(orders)
+        if reviews is not None:
+            views["return_processing_time"] = delivery.return_processing_time(reviews, orders)
+    register_views(views)
+    return spark.sql(statement)
+
+
 # --- merges -------------------------------------------------------------------------
 
 def merge_batches(spark: SparkSession, batches: Sequence[DataFrame], target: str,
