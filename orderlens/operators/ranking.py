@@ -1,14 +1,10 @@
-"""Exact rank counts without a global single-partition window.
+"""Exact rank counts and quintile scores without sorting all rows in one task.
 
-For every distinct value of a column, the number of rows with a strictly
-smaller and a strictly larger value.  A plain ``rank() OVER (ORDER BY v)``
-moves every row into one task; here rows are first collapsed to a
-histogram of distinct values (a map-side aggregate, so a value shared by
-a third of all rows is one row), the histogram is cut into buckets at
-approximate quantiles of its values, each bucket gets a running count in
-its own window partition, and the bucket totals (one row per bucket,
-bounded by the bucket count) supply the offsets.  Bucket bounds are only
-a load-balancing device: the counts are exact whatever the bounds.
+A plain ``rank() OVER (ORDER BY v)`` moves every row into one task.  Here
+rows are first collapsed to a histogram of distinct values, so a value shared
+by a third of all rows is one row.  Spark deals the histogram out by value
+ranges, each range gets a running count of its own, and the totals of the
+ranges, one row each, supply the offsets.
 """
 
 from __future__ import annotations
@@ -16,60 +12,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import ensure_checkpoint_dir
 
-def _bucket_of(value: Column, bounds: list) -> Column:
-    """Index of the bucket holding ``value``: the number of bounds below it."""
-    expr = F.lit(0)
-    for b in bounds:
-        expr = expr + F.when(value > F.lit(b), 1).otherwise(0)
-    return expr
 
-
-def quantile_bounds(df: DataFrame, columns: list[str], rows_per_bucket: int = 1_000_000,
-                    max_buckets: int | None = None) -> dict[str, list]:
-    """Approximate bucket bounds for each column, sized to the data.
-
-    One bucket per ``rows_per_bucket`` rows (at most ``max_buckets``,
-    default the shuffle partition count), so each bucket's window
-    partition holds a bounded share of the rows; small inputs get a single
-    bucket and no quantile pass at all.
-    """
-    cap = max_buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rows = df.count()
-    nb = min(cap, max(1, -(-rows // rows_per_bucket)))
-    if nb <= 1:
-        return {c: [] for c in columns}
-    probs = [i / nb for i in range(1, nb)]
-    found = df.approxQuantile(list(columns), probs, 0.001)
-    return {c: sorted({b for b in qs if b is not None}) for c, qs in zip(columns, found)}
-
-
-def rank_counts(df: DataFrame, value: str, bounds: list | None = None) -> DataFrame:
+def rank_counts(df: DataFrame, value: str) -> DataFrame:
     """``value, below, above, total`` for every distinct non-NULL value of ``df[value]``.
 
     ``below`` (``above``) counts the rows of ``df`` whose value is strictly
     smaller (larger); ``total`` counts all rows with a non-NULL value.
-    ``bounds`` (see :func:`quantile_bounds`) only balance the work.
     """
-    if bounds is None:
-        bounds = quantile_bounds(df, [value])[value]
-    hist = (df.where(F.col(value).isNotNull())
-            .groupBy(value).agg(F.count(F.lit(1)).alias("_n")))
-    hb = hist.withColumn("_b", _bucket_of(F.col(value), bounds))
-    totals = hb.groupBy("_b").agg(F.sum("_n").alias("_bt"))
-    # one row per bucket, so this window's single partition is bounded by the bucket count
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.partitionBy()
-    offsets = totals.select("_b", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"),
-                            F.sum("_bt").over(every).alias("total"))
-    inside = Window.partitionBy("_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hb.withColumn("_cum", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    return (ranked.join(F.broadcast(offsets), "_b")
-            .select(value, (F.col("_off") + F.col("_cum")).alias("below"),
-                    (F.col("total") - F.col("_off") - F.col("_cum") - F.col("_n")).alias("above"),
-                    "total"))
-
-
-def quintile_score(worse: Column, total: Column) -> Column:
-    """``1 + floor(5 * worse / total)`` in integer arithmetic: 1 (worst) to 5 (best)."""
-    return (F.lit(1) + F.floor((F.lit(5) * worse) / total)).cast("int")
+    ensure_checkpoint_dir(df.sparkSession)
+    # the ranges are sampled, so they are written down before two steps rely on them
+    histogram = (df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+                 .repartitionByRange(value).withColumn("_range", F.spark_partition_id()).checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (histogram.groupBy("_range").agg(F.sum("_n").alias("_size"))
+               .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                       F.sum("_size").over(Window.partitionBy()).alias("total")))
+    inside = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_offset") + F.coalesce("_smaller", F.lit(0))
+    return (histogram.withColumn("_smaller", F.sum("_n").over(inside)).join(offsets, "_range")
+            .select(value, below.alias("below"), (F.col("total") - below - F.col("_n")).alias("above"), "total"))
+
+
+def quintile_score(df: DataFrame, value: str, worse_is_larger: bool = False) -> Column:
+    """Score of ``df[value]`` from 1 (worst) to 5: ``1 + floor(5 * worse / total)``.
+
+    ``worse`` counts the rows with a strictly worse value, so equal values
+    share a score.  Scores rise with the value (or fall, if larger is worse),
+    so the value where each score begins decides it: five values at most
+    reach the driver, and no row is joined to its rank.
+    """
+    worse = F.col("above" if worse_is_larger else "below")
+    score = (1 + F.floor(5 * worse / F.col("total"))).cast("int")
+    first = F.max(value) if worse_is_larger else F.min(value)
+    starts = rank_counts(df, value).groupBy(score.alias("score")).agg(first.alias("start")).collect()
+    result = F.lit(None).cast("int")
+    for row in sorted(starts, key=lambda row: row["score"]):
+        reached = F.col(value) <= F.lit(row["start"]) if worse_is_larger else F.col(value) >= F.lit(row["start"])
+        result = F.when(reached, F.lit(row["score"])).otherwise(result)
+    return result

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions import as_of_date, day
-from orderlens.operators.ranking import quantile_bounds, quintile_score, rank_counts
+from orderlens.operators.ranking import quintile_score
 from orderlens.operators.sellers import distinct_lines
 
 FEATURES = ("recency_days", "frequency", "monetary")
@@ -41,20 +41,14 @@ def rfm_scores(features: DataFrame) -> DataFrame:
     """Scores 1-5 per feature: ``1 + floor(5 * c / n)``, ``c`` persons with a strictly worse value.
 
     Worse means more days since the last purchase, fewer orders, less
-    money; equal values share a score.  Ranks come from
-    :func:`orderlens.operators.ranking.rank_counts`, so no step holds
-    all persons in one task.
+    money; equal values share a score.  Runs one job per feature for the
+    values where scores begin; scoring itself is a plain projection.
     """
-    bounds = quantile_bounds(features, list(FEATURES))
-    r = rank_counts(features, "recency_days", bounds["recency_days"]).select(
-        "recency_days", quintile_score(F.col("above"), F.col("total")).alias("r_score"))
-    f = rank_counts(features, "frequency", bounds["frequency"]).select(
-        "frequency", quintile_score(F.col("below"), F.col("total")).alias("f_score"))
-    m = rank_counts(features, "monetary", bounds["monetary"]).select(
-        "monetary", quintile_score(F.col("below"), F.col("total")).alias("m_score"))
-    return (features.join(r, "recency_days").join(f, "frequency").join(m, "monetary")
-            .select("customer_unique_id", "recency_days", "frequency", "monetary",
-                    "r_score", "f_score", "m_score"))
+    return features.select(
+        "customer_unique_id", *FEATURES,
+        quintile_score(features, "recency_days", worse_is_larger=True).alias("r_score"),
+        quintile_score(features, "frequency").alias("f_score"),
+        quintile_score(features, "monetary").alias("m_score"))
 
 
 # --- k-means ------------------------------------------------------------------

@@ -19,7 +19,7 @@ def rfm_scores(spark: SparkSession, root: str, as_of: _dt.date | str | None = No
     """Recency, frequency and monetary scores (1-5) for every person."""
     custs, orders, items = tables_of(spark, root, "shop_customers", "shop_orders", "order_items")
     ensure_checkpoint_dir(spark)
-    # one row per person, read by the bound pass and three rank passes: materialize once
+    # one row per person, read by three rank passes and the scoring: materialize once
     features = segments.rfm_features(custs, orders, items, as_of).checkpoint()
     return segments.rfm_scores(features)
 

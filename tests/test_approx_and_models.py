@@ -111,21 +111,29 @@ def test_churn_model_beats_the_constant_share(spark, scratch):
     assert LogisticRegressionModel.load(f"{scratch}/model") is not None
 
 
-def test_rank_counts_are_exact_across_buckets_with_a_hot_value(spark):
-    from orderlens.operators.ranking import quantile_bounds, rank_counts
+def test_rank_counts_are_exact_across_ranges_with_a_hot_value(spark):
+    from orderlens.operators.ranking import quintile_score, rank_counts
 
     # made-up values: a third of the rows share one value, the rest spread out
     df = spark.range(30000).select(
         F.when(F.col("id") % 3 == 0, F.lit(7.0))
-        .otherwise((F.col("id") * 7919) % 1000 / 10.0).alias("v"))
-    bounds = quantile_bounds(df, ["v"], rows_per_bucket=2000)["v"]
-    assert len(bounds) >= 3
-    got = {r["v"]: (r["below"], r["above"], r["total"]) for r in rank_counts(df, "v", bounds).collect()}
+        .otherwise((F.col("id") * 7919) % 10007 / 10.0).alias("v"))
     values = np.sort(np.array([r[0] for r in df.collect()]))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep all ranges
+    try:
+        got = {r["v"]: (r["below"], r["above"], r["total"]) for r in rank_counts(df, "v").collect()}
+        scores = [df.select("v", quintile_score(df, "v", worse).alias("s")).distinct().collect()
+                  for worse in (False, True)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert len(got) == len(set(values))
     for v, (below, above, total) in got.items():
         assert below == np.searchsorted(values, v, "left")
         assert above == len(values) - np.searchsorted(values, v, "right")
         assert total == len(values)
+    for rows, place in zip(scores, (0, 1)):
+        assert all(s == 1 + 5 * got[v][place] // len(values) for v, s in rows)
 
 
 def test_kept_centroids_assign_the_same_segments(spark, scratch):
