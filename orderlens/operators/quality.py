@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions import count_where
 
@@ -224,3 +225,31 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
         F.coalesce(F.col("payment_count"), F.lit(0)).cast("bigint").alias("payment_count"),
         paid_total.cast("double").alias("payments_total"),
         (paid_total - items_total).cast("double").alias("difference"))
+
+
+def _kind(dtype: T.DataType) -> str:
+    """Plain name of an inferred type: integer, number, timestamp or string."""
+    if isinstance(dtype, T.IntegralType) or isinstance(dtype, T.DecimalType) and dtype.scale == 0:
+        return "integer"
+    if isinstance(dtype, T.NumericType):
+        return "number"
+    return "timestamp" if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)) else "string"
+
+
+def inferred_columns(table: str, inferred: T.StructType, text: DataFrame) -> DataFrame:
+    """Per column of ``table``: its inferred type, and rows, non-NULL and distinct values of ``text``.
+
+    ``text`` holds the same columns unparsed.  Each value is counted under its
+    column first, so a value that fills a column is one row from then on.
+    """
+    cells = text.select(F.posexplode(F.array(*[text[f"`{name}`"] for name in text.columns])).alias("at", "value"))
+    counts = (cells.groupBy("at", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("at")
+              .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+                   F.count("value").alias("distinct")))
+    columns = text.sparkSession.createDataFrame(
+        [(table, at + 1, field.name, _kind(field.dataType)) for at, field in enumerate(inferred)],
+        "table_name string, ordinal int, column_name string, inferred_type string")
+    return columns.join(counts, F.col("ordinal") == F.col("at") + 1, "left").select(
+        "table_name", "ordinal", "column_name", "inferred_type",
+        *[F.coalesce(source, F.lit(0)).alias(name) for source, name in (
+            ("rows", "row_count"), ("filled", "non_null_count"), ("distinct", "distinct_count"))])

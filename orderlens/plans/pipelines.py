@@ -8,6 +8,7 @@ raw tables.  Output folders default to the session's output root
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,11 @@ from pyspark.sql import types as T
 from orderlens.operators import churn, customers, delivery, quality, regional, tracking
 from orderlens.plans.kpis import kpi_folder
 from orderlens.session import ensure_checkpoint_dir, file_system, output_root, scratch_folder
-from orderlens.sources.export import export_csv, read_csv
+from orderlens.sources.export import NULL_TOKEN, export_csv, read_csv
 from orderlens.sources.keyed_table import merge_into, read_keyed
 from orderlens.sources.landing import land_tables
 from orderlens.sources.schema import TABLE_NAMES, struct_type
-from orderlens.sources.tables import load_tables, register_views, table_path
+from orderlens.sources.tables import load_tables, register_views, scan_csv, table_path
 
 KPI_COUNT_SCHEMA = T.StructType([T.StructField("kpi", T.StringType()),
                                  T.StructField("row_count", T.LongType())])
@@ -40,6 +41,21 @@ def raw_table_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.raw_table_profile(load_tables(spark, root))
 
 
+def inferred_csv_load(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """What Spark infers and reads from headed CSV files of unknown types, one row per column.
+
+    ``files`` maps table names to files written by
+    :func:`orderlens.sources.export.export_csv`.  Types come from the
+    inferring read; values are counted as text, exactly as written.
+    """
+    reports = []
+    for name, path in files.items():
+        inferred = scan_csv(spark, path, multiline=True, null_value=NULL_TOKEN)
+        text = scan_csv(spark, path, infer_schema=False, multiline=True, null_value=NULL_TOKEN)
+        reports.append(quality.inferred_columns(name, inferred.schema, text))
+    return reduce(DataFrame.union, reports)
+
+
 def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_rows_report(load_tables(spark, root))
 

@@ -62,14 +62,15 @@ def bind(df: DataFrame, table: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, infer_schema: bool = True,
-             multiline: bool = False) -> DataFrame:
+             multiline: bool = False, null_value: str = "") -> DataFrame:
     """Read a headed CSV, inferring column types unless told not to.
 
+    ``null_value`` is the text that stands for NULL.
     Inference costs an extra pass over the data; loads of known tables use
     :func:`read_table`, which reads text and casts by name instead.
     """
     reader = (spark.read.option("header", True).option("inferSchema", infer_schema)
-              .option("mode", "PERMISSIVE"))
+              .option("mode", "PERMISSIVE").option("nullValue", null_value))
     if multiline:
         reader = reader.option("multiLine", True).option("escape", '"')
     return reader.csv(path)

@@ -8,10 +8,10 @@ import os
 import pytest
 
 from conftest import data_dir
-from oracle import rows_of_spark
+from oracle import rows_of_spark, same_rows
 from orderlens.operators import regional
 from orderlens.plans import kpis, pipelines
-from orderlens.sources.export import export_csv
+from orderlens.sources.export import export_csv, read_csv
 from orderlens.sources.tables import MissingColumnError, bind, load_tables, read_table
 
 
@@ -111,9 +111,13 @@ def test_daily_publish_writes_each_kpi_and_rerun_replaces(spark, scratch):
     first = dict(rows_of_spark(pipelines.daily_kpi_publish(spark, data_dir("sf0.001"), out)))
     second = dict(rows_of_spark(pipelines.daily_kpi_publish(spark, data_dir("sf0.001"), out)))
     assert first == second and len(first) == 7
+    tables = load_tables(spark, data_dir("sf0.001"), tables=pipelines.DAILY_TABLES)
     for name, n in first.items():
-        back = spark.read.option("header", True).csv(os.path.join(out, name))
-        assert back.count() == n
+        kpi = pipelines.KPI_BUILDERS[name](tables, 180, 3)
+        published = rows_of_spark(read_csv(spark, os.path.join(out, name), kpi.schema))
+        assert len(published) == n
+        ok, msg = same_rows(published, rows_of_spark(kpi))
+        assert ok, (name, msg)
 
 
 def _plan(df) -> str:
@@ -269,3 +273,22 @@ def test_export_keeps_surrounding_spaces(spark, scratch):
     export_csv(df, target, single_file=True)
     back = sorted(read_csv(spark, target, df.schema).collect(), key=lambda r: r["n"])
     assert [r["name"] for r in back] == ["  padded ", "x  ", None]
+
+
+@pytest.mark.parametrize("columns", [["t"], ["n", "t"]])
+def test_export_keeps_null_empty_text_quotes_and_line_breaks(spark, scratch, columns):
+    # made-up text that plain CSV files tend to lose
+    texts = [None, "", " ", "a\nb", "a\r\nb", 'a "b"', '"', "back\\", '\\"', "a,b", "\t", "x\r"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select(*columns)
+    export_csv(df, scratch + "/text")
+    back = read_csv(spark, scratch + "/text", df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_sql_statements_name_raw_and_derived_relations(spark):
+    root = data_dir("odd")
+    rows = pipelines.sql_over_views(spark, root, "SELECT (SELECT count(*) FROM sellers), "
+                                    "(SELECT count(*) FROM return_processing_time), (SELECT count(*) FROM frequency)").first()
+    assert rows[0] == load_tables(spark, root)["sellers"].count()
+    assert rows[1] == kpis.return_processing_time(spark, root).count()
+    assert rows[2] == kpis.purchase_frequency(spark, root).count()
