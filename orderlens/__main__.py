@@ -4,9 +4,9 @@
     python -m orderlens analysis --input hdfs:///raw     --output hdfs:///analysis
     python -m orderlens land    --input file:///data/csv --output s3a://bucket/landing --format csv
 
-Run it with ``spark-submit orderlens/__main__.py ...`` or ``python -m orderlens``
-where PySpark is installed; the Spark master and resources come from the
-usual ``spark-submit`` options or ``spark-defaults.conf``.
+Run it where ``orderlens`` can be imported: with the package installed, or from
+the folder that holds it.  The Spark master and resources come from
+``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``.
 """
 
 from __future__ import annotations

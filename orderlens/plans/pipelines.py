@@ -21,7 +21,7 @@ from orderlens.sources.export import NULL_TOKEN, export_csv, read_csv
 from orderlens.sources.keyed_table import merge_into, read_keyed
 from orderlens.sources.landing import land_tables
 from orderlens.sources.schema import TABLE_NAMES, struct_type
-from orderlens.sources.tables import load_tables, register_views, scan_csv, table_path
+from orderlens.sources.tables import bind, flag_unfit, load_tables, register_views, scan_csv, table_path
 
 KPI_COUNT_SCHEMA = T.StructType([T.StructField("kpi", T.StringType()),
                                  T.StructField("row_count", T.LongType())])
@@ -56,6 +56,24 @@ def inferred_csv_load(spark: SparkSession, files: Mapping[str, str]) -> DataFram
     return reduce(DataFrame.union, reports)
 
 
+def csv_load_quarantine(spark: SparkSession, path: str, table: str = "order_items",
+                        target: str | None = None) -> DataFrame:
+    """Load a headed CSV of ``table`` with its declared types and set aside rows that do not fit them.
+
+    Under ``target``, ``<table>`` holds the typed rows and ``<table>_quarantine``
+    the others whole, as received; a rerun replaces both.  Returns one row per
+    unfit value: the row's first two columns, ``column_name`` and ``bad_value``.
+    """
+    text = flag_unfit(scan_csv(spark, path, infer_schema=False, multiline=True, null_value=NULL_TOKEN), table)
+    fits = F.size("unfit") == 0
+    where = target or f"{output_root(spark)}/loads"
+    land_tables(spark, {table: bind(text.where(fits).drop("unfit"), table),
+                        f"{table}_quarantine": text.where(~fits)}, where)
+    keys = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in struct_type(table)[:2]]
+    return (spark.read.parquet(table_path(where, f"{table}_quarantine"))
+            .select(*keys, F.inline("unfit")))
+
+
 def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_rows_report(load_tables(spark, root))
 

@@ -61,6 +61,22 @@ def bind(df: DataFrame, table: str) -> DataFrame:
     return df.select(*out)
 
 
+def flag_unfit(text: DataFrame, table: str) -> DataFrame:
+    """``text``, unparsed rows of ``table``, with the values that their declared types cannot hold.
+
+    Adds ``unfit``, an array of ``(column_name, bad_value)``, empty where the
+    row can be bound.  A missing declared column raises :class:`MissingColumnError`.
+    """
+    found = []
+    for name, dtype in TABLES[table]:
+        if name not in text.columns:
+            raise MissingColumnError(table, name)
+        value = F.col(name)
+        found.append(F.when(value.isNotNull() & value.try_cast(dtype).isNull(),
+                            F.struct(F.lit(name).alias("column_name"), value.alias("bad_value"))))
+    return text.withColumn("unfit", F.array_compact(F.array(*found)))
+
+
 def scan_csv(spark: SparkSession, path: str, infer_schema: bool = True,
              multiline: bool = False, null_value: str = "") -> DataFrame:
     """Read a headed CSV, inferring column types unless told not to.

@@ -292,3 +292,11 @@ def test_sql_statements_name_raw_and_derived_relations(spark):
     assert rows[0] == load_tables(spark, root)["sellers"].count()
     assert rows[1] == kpis.return_processing_time(spark, root).count()
     assert rows[2] == kpis.purchase_frequency(spark, root).count()
+
+
+def test_command_line_publishes_the_daily_set(spark, scratch, capsys):
+    from orderlens.__main__ import main
+
+    main(["daily", "--input", data_dir("sf0.001"), "--output", scratch])
+    printed = capsys.readouterr().out.splitlines()
+    assert [line.split("\t")[0] for line in printed] == list(pipelines.DAILY_KPIS)
