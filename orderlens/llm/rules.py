@@ -61,14 +61,12 @@ def buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64), np.r_[words.text, words.text[pairs]]
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000) -> np.ndarray:
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log of its share in trusted text over its share in all of ``docs``.
 
-    ``trusted`` holds ``doc_id`` values; at most ``max_trusted`` of them,
-    chosen by a hash, form the target.  The raw counts cover every document.
+    ``trusted`` holds the ``doc_id`` values whose documents form the target.
     """
-    ids = (trusted.where("doc_id is not null").select("doc_id").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumn("trusted", F.lit(True)))
+    ids = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
@@ -82,7 +80,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 20_000) -
         yield pa.RecordBatch.from_arrays(
             [pa.array(some), pa.array(raw[some]), pa.array(target[some])], ["bucket", "raw", "target"])
 
-    flagged = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(ids), "doc_id", "left")
+    flagged = docs.select("doc_id", F.col("text").cast("string")).join(ids, "doc_id", "left")
     sums = (flagged.select("text", "trusted").mapInArrow(run, "bucket long, raw long, target long")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
     counts = np.ones((2, BUCKETS))
