@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontaminate, hmm, lines, packing, quality, rules, simhash, substring, toxicity, warc
+from orderlens.llm import (decontaminate, digest_index, hmm, lines, packing, phrases, quality, rules, simhash,
+                           substring, toxicity, warc)
 from orderlens.session import scratch_folder
 
 
@@ -74,3 +75,13 @@ def page_archive(spark: SparkSession, root: str, folder: str | None = None) -> D
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a hidden Markov model of the corpus."""
     return hmm.score_held_out(_table(spark, root, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays for its text."""
+    return digest_index.exact_duplicates(_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language in the documents."""
+    return phrases.collocations(_table(spark, root, "documents"))
