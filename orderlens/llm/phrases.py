@@ -15,10 +15,10 @@ from orderlens.llm.text import hash_windows, mix, split_words, text_bytes, text_
 
 #: ASCII capitals become small, and marks that end a piece of text become line feeds.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
-_BRANCH_BITS = 8
-#: Phrases that a filter lets pass are marked in a bitmap of this power of two of bits (16 MB), at every input size.
-FILTER_BITS = 27
-_PAGE_BITS = 15
+#: Phrase ids of 32 bits: the upper ones name a branch by the first word and part of the phrase.
+_WORD_BITS, _BRANCH_BITS, _LOW_BITS = 6, 10, 22
+#: A bitmap of 2 ** 27 bits (16 MB), at every input size, marks phrases for the next pass.
+_MARK_BITS = 27
 _RANK_SALTS = 64
 
 
@@ -42,71 +42,79 @@ class Pieces:
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and id of every phrase of ``size`` words in one piece.
 
-        An id's upper bits are those of its first word, so that sorted ids
-        keep all phrases of a branch together.
+        An id's upper bits are those of its first word, so that phrases with
+        one beginning lie together; a common first word still has 16 branches.
         """
         last = len(self.hash) - size + 1
         if last <= 0:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
+            return np.empty(0, np.int64), np.empty(0, np.uint32)
         first = np.flatnonzero(self._piece[:last] == self._piece[size - 1:])
-        language = self._language[self.text[first]]
-        ids = mix(hash_windows(self.hash, size)[first] + language) >> np.uint64(_BRANCH_BITS)
-        return first, ids | (self.hash[first] & np.uint64(2 ** _BRANCH_BITS - 1)) << np.uint64(64 - _BRANCH_BITS)
+        whole = mix(hash_windows(self.hash, size)[first] + self._language[self.text[first]])
+        branch = self.hash[first] >> np.uint64(64 - _WORD_BITS) << np.uint64(32 - _WORD_BITS)
+        return first, (whole >> np.uint64(32 + _WORD_BITS) | branch).astype(np.uint32)
 
     def words(self) -> list[str]:
         return self._bytes.decode().split()
 
 
 def _marked(marks: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    at = ids >> np.uint64(64 - FILTER_BITS)
-    return (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    at = ids >> np.uint32(32 - _MARK_BITS)
+    return marks[at >> np.uint32(3)] >> (at & np.uint32(7)).astype(np.uint8) & 1 > 0
+
+
+def _branches(ids: np.ndarray) -> np.ndarray:
+    """Where each branch begins and ends among sorted ``ids``."""
+    return np.searchsorted(ids, np.arange((1 << _BRANCH_BITS) + 1, dtype=np.uint64) << np.uint64(_LOW_BITS))
 
 
 class PhraseTrie:
-    """Counts of phrases: a shallow trie by first word over containers of phrase ids.
+    """Counts of phrase ids: a shallow trie of branches, each a container of ids.
 
-    New ids gather unsorted; once they fill half the ``capacity`` the
-    containers burst into one sorted run of distinct ids.  When the runs
-    exceed the capacity, the largest branches are spilled whole, in order,
-    and counting goes on with the small ones.
+    Ids gather unsorted.  When there are more than ``capacity``, the
+    containers burst into sorted order, the largest branches are spilled
+    whole as runs of distinct ids, and counting goes on with the small ones.
     """
 
-    def __init__(self, capacity: int = 1 << 21):
-        self.capacity, self._new, self._waiting = capacity, [], 0
-        self._ids, self._counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-
-    def _burst(self) -> None:
-        ids = np.concatenate([self._ids, *self._new])
-        counts = np.concatenate([self._counts, np.ones(len(ids) - len(self._ids), np.int64)])
-        order = np.argsort(ids)
-        ids, counts = ids[order], counts[order]
-        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.empty(0, np.int64)
-        self._ids = ids[starts]
-        self._counts = np.add.reduceat(counts, starts) if len(ids) else counts
-        self._new, self._waiting = [], 0
+    def __init__(self, capacity: int = 1 << 24):
+        self.capacity, self._ids, self._size = capacity, [], 0
 
     def add(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-        """Count ``ids``; returns the ids and counts of spilled branches, if any."""
-        self._new.append(ids)
-        self._waiting += len(ids)
-        if self._waiting * 2 < self.capacity:
-            return None
-        self._burst()
-        if len(self._ids) <= self.capacity:
-            return None
-        branch = (self._ids >> np.uint64(64 - _BRANCH_BITS)).astype(np.int64)
-        sizes = np.bincount(branch, minlength=1 << _BRANCH_BITS)
+        """Take in ``ids``; returns the distinct ids and counts of spilled branches, if any."""
+        self._ids.append(ids)
+        self._size += len(ids)
+        return self.spill(self.capacity // 2) if self._size > self.capacity else None
+
+    def spill(self, least: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Take out the largest branches until ``least`` ids are gone (by default all)."""
+        ids = np.sort(np.concatenate([np.empty(0, np.uint32), *self._ids]))
+        sizes = np.diff(_branches(ids))
         largest = np.argsort(-sizes, kind="stable")
-        spilled = np.zeros(len(sizes), bool)
-        spilled[largest[:1 + np.searchsorted(np.cumsum(sizes[largest]), self.capacity // 2)]] = True
-        out = spilled[branch]
-        run = self._ids[out], self._counts[out]
-        self._ids, self._counts = self._ids[~out], self._counts[~out]
-        return run
+        out = np.ones(len(sizes), bool)
+        if least is not None:
+            out[largest[1 + np.searchsorted(np.cumsum(sizes[largest]), least):]] = False
+        gone = np.repeat(out, sizes)
+        self._ids = [ids[~gone]]
+        self._size = len(self._ids[0])
+        return np.unique(ids[gone], return_counts=True)
+
+
+def _runs(ids: np.ndarray, counts: np.ndarray, least: int) -> pa.RecordBatch:
+    """One row per branch: its sorted ids in two bytes each under a directory of their upper bits, and their counts."""
+    starts, rows = _branches(ids), []
+    for branch in np.flatnonzero(np.diff(starts)).tolist():
+        low = ids[starts[branch]:starts[branch + 1]] & np.uint32(2 ** _LOW_BITS - 1)
+        directory = np.bincount(low >> np.uint32(16), minlength=1 << (_LOW_BITS - 16)).astype(np.uint32)
+        # more than enough is enough: the sum only has to show whether it reaches least
+        number = np.minimum(counts[starts[branch]:starts[branch + 1]], least).astype(np.min_scalar_type(least))
+        rows.append((branch, directory.tobytes(), low.astype(np.uint16).tobytes(), number.tobytes()))
+    return pa.RecordBatch.from_pylist([dict(zip(_RUN.names, row)) for row in rows], _RUN)
 
-    def rest(self) -> tuple[np.ndarray, np.ndarray]:
-        self._burst()
-        return self._ids, self._counts
+
+_RUN = pa.schema([("branch", pa.int32()), ("directory", pa.binary()), ("low", pa.binary()), ("counts", pa.binary())])
+
+
+def _by_branch(runs: DataFrame) -> DataFrame:
+    return runs.repartition("branch").sortWithinPartitions("branch")
 
 
 def _frequent_marks(texts: DataFrame, sizes: tuple[int, ...], marks: np.ndarray | None, least: int) -> np.ndarray:
@@ -117,10 +125,6 @@ def _frequent_marks(texts: DataFrame, sizes: tuple[int, ...], marks: np.ndarray
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
-
-        def rows(run: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(run[0].view(np.int64)), pa.array(run[1])], ["id", "count"])
-
         for batch in batches:
             for group in text_groups(batch):
                 pieces = Pieces(group["text"], group["lang"].to_pylist())
@@ -129,16 +133,35 @@ def _frequent_marks(texts: DataFrame, sizes: tuple[int, ...], marks: np.ndarray
                     if marks is not None:
                         ids = ids[_possible(pieces, first, size, min(sizes) - 1, marks)]
                     if run := trie.add(ids):
-                        yield rows(run)
-        yield rows(trie.rest())
-
-    frequent = (texts.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
-                .where(F.col("count") >= least).select(F.shiftrightunsigned("id", 64 - FILTER_BITS).alias("at")))
-    pages = frequent.groupBy(F.shiftright("at", _PAGE_BITS).alias("page")).agg(
-        F.bitmap_construct_agg(F.col("at").bitwiseAND(F.lit(2 ** _PAGE_BITS - 1))).alias("bits")).toArrow()
-    found = np.zeros((1 << (FILTER_BITS - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), np.uint8)
-    for page, bits in zip(pages["page"].to_pylist(), pages["bits"]):
-        found[page] = np.frombuffer(bits.as_buffer(), np.uint8)
+                        yield _runs(*run, least)
+        yield _runs(*trie.spill(), least)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, found, current = np.zeros(1 << _LOW_BITS, np.uint32), None, None
+        upper = np.arange(1 << (_LOW_BITS - 16), dtype=np.uint32) << np.uint32(16)
+
+        def page() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"branch": pa.array([current], pa.int32()),
+                                               "bits": [np.packbits(found, bitorder="little").tobytes()]})
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["branch"] != current:
+                    if current is not None:
+                        yield page()
+                    total[:], current = 0, row["branch"]
+                    found = np.zeros(1 << (_MARK_BITS - _BRANCH_BITS), bool)
+                at = np.repeat(upper, np.frombuffer(row["directory"], np.uint32)) + np.frombuffer(row["low"], np.uint16)
+                total[at] += np.frombuffer(row["counts"], np.min_scalar_type(least))
+                found[at[total[at] >= least] >> np.uint32(32 - _MARK_BITS)] = True
+        if current is not None:
+            yield page()
+
+    runs = texts.mapInArrow(count, "branch int, directory binary, low binary, counts binary")
+    pages = _by_branch(runs).mapInArrow(merge, "branch int, bits binary").toArrow()
+    found = np.zeros((1 << _BRANCH_BITS, 1 << (_MARK_BITS - _BRANCH_BITS - 3)), np.uint8)
+    for branch, bits in zip(pages["branch"].to_pylist(), pages["bits"]):
+        found[branch] = np.frombuffer(bits.as_buffer(), np.uint8)
     return found.ravel()
 
 
@@ -160,8 +183,10 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> Data
 
     Three passes of hashed counts find phrases that may be frequent: words,
     then pairs of such words, then longer phrases of such pairs.  A last pass
-    counts exactly those, by their text.  So rare phrases, which are nearly
-    all there are, are never shuffled as text, and no count rests on a hash.
+    counts exactly those, by their text.  In every pass tasks send sorted runs
+    of counts, which are merged branch by branch.  So rare phrases, which are
+    nearly all there are, are never shuffled as text, and no count rests on a
+    hash.
     """
     texts = docs.select(F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     marks = [_frequent_marks(texts, (1,), None, least)]
@@ -169,37 +194,62 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> Data
     marks.append(_frequent_marks(texts, tuple(range(3, longest + 1)), marks[1], least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, int, str], int] = {}
-
-        def rows() -> pa.RecordBatch:
-            keys = list(counts)
-            columns = [pa.array(column, kind) for column, kind in zip(
-                zip(*keys) if keys else ((), (), ()), (pa.string(), pa.int32(), pa.string()))]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())],
-                                              ["lang", "size", "phrase", "count"])
+        branches: dict[tuple[int, str], dict[str, int]] = {}
+        held = 0
+
+        def add(branch: int, lang: str, phrase: str, times: int) -> int:
+            """Count a phrase; returns 1 if it is new."""
+            counts = branches.setdefault((branch, lang), {})
+            before = counts.get(phrase)
+            counts[phrase] = (before or 0) + times
+            return before is None
+
+        def runs() -> pa.RecordBatch:
+            rows = [(*key, "\n".join(order := sorted(counts)), np.array([counts[phrase] for phrase in order], np.int64).tobytes())
+                    for key, counts in branches.items()]
+            columns = zip(*rows) if rows else [()] * 4
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+                columns, (pa.int32(), pa.string(), pa.string(), pa.binary()))], ["branch", "lang", "phrases", "counts"])
 
         for batch in batches:
             for group in text_groups(batch):
                 pieces = Pieces(group["text"], group["lang"].to_pylist())
-                words = pieces.words()
+                words, languages = pieces.words(), pieces.languages
                 for text, number in enumerate(np.bincount(pieces.text, minlength=len(group)).tolist()):
-                    key = pieces.languages[text], 0, ""
-                    counts[key] = counts.get(key, 0) + number
+                    held += add(0, languages[text], "", number)
                 for size in range(1, longest + 1):
                     first, ids = pieces.phrases(size)
-                    wanted = _marked(marks[min(size, 3) - 1], ids)
-                    _, place, number = np.unique(ids[wanted], return_index=True, return_counts=True)
-                    for at, times in zip(first[wanted][place].tolist(), number.tolist()):
-                        key = pieces.languages[pieces.text[at]], size, " ".join(words[at:at + size])
-                        counts[key] = counts.get(key, 0) + times
-                if len(counts) > 1_000_000:
-                    yield rows()
-                    counts.clear()
-        yield rows()
-
-    return (texts.mapInArrow(count, "lang string, size int, phrase string, count long")
-            .groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
-            .where((F.col("count") >= least) | (F.col("size") == 0)))
+                    wanted = np.flatnonzero(_marked(marks[min(size, 3) - 1], ids))
+                    first, branch = first[wanted], (ids[wanted] >> np.uint32(_LOW_BITS)).tolist()
+                    for at, text, part in zip(first.tolist(), pieces.text[first].tolist(), branch):
+                        held += add(part, languages[text], " ".join(words[at:at + size]) if size > 1 else words[at], 1)
+                if held > 1_000_000:
+                    yield runs()
+                    branches.clear()
+                    held = 0
+        yield runs()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, {}
+
+        def frequent() -> pa.RecordBatch:
+            rows = [(lang, phrase, number) for (lang, phrase), number in total.items() if number >= least or not phrase]
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+                zip(*rows) if rows else [()] * 3, (pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "count"])
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["branch"] != current:
+                    yield frequent()
+                    current, total = row["branch"], {}
+                for phrase, number in zip(row["phrases"].split("\n"), np.frombuffer(row["counts"], np.int64).tolist()):
+                    key = row["lang"], phrase
+                    total[key] = total.get(key, 0) + number
+        yield frequent()
+
+    runs = texts.mapInArrow(count, "branch int, lang string, phrases string, counts binary")
+    return _by_branch(runs).mapInArrow(merge, "lang string, phrase string, count long").withColumn(
+        "size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
 
 
 def _exact(column: Column) -> Column:

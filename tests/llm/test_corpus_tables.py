@@ -143,9 +143,9 @@ def test_collocations_match_plain_counts(spark):
 @pytest.mark.parametrize("capacity", [10, 200, 10_000])
 def test_trie_counts_survive_spills(capacity):
     rng, trie, total = np.random.default_rng(5), phrases.PhraseTrie(capacity), Counter()
-    given = [rng.zipf(1.3, 300).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) for _ in range(20)]
-    runs = [run for ids in given if (run := trie.add(ids))] + [trie.rest()]
+    given = [rng.zipf(1.3, 300).astype(np.uint32) * np.uint32(0x9E3779B9) for _ in range(20)]
+    runs = [run for ids in given if (run := trie.add(ids))] + [trie.spill()]
     for ids, counts in runs:
-        assert (np.diff(ids.astype(object)) > 0).all()
+        assert (np.diff(ids.astype(np.int64)) > 0).all()
         total.update(dict(zip(ids.tolist(), counts.tolist())))
     assert total == Counter(np.concatenate(given).tolist())
