@@ -10,7 +10,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import as_of_date, count_where, day, days_between
+from orderlens.functions import as_of_date, count_where, day, days_between, midnight
 from orderlens.operators.delivery import distinct_orders
 from orderlens.operators.enrich import late_to_carrier
 from orderlens.operators.sellers import distinct_lines
@@ -102,3 +102,20 @@ def open_orders_by_day(orders: DataFrame) -> DataFrame:
     return days.join(changes, "day", "left").select(
         "day", F.coalesce(F.sum("opened").over(until), F.lit(0)).alias("open_orders"),
         F.coalesce(F.sum("late").over(until), F.lit(0)).alias("overdue_orders"))
+
+
+def missed_deliveries(orders: DataFrame) -> DataFrame:
+    """Orders not delivered by the end of their estimated day, with the day after it and the stage reached by then.
+
+    Canceled and unavailable orders are left out, and so are delivered ones
+    without a delivery date.
+    """
+    due = day("order_estimated_delivery_date")
+    over = midnight(F.date_add(due, 1))
+    out = F.col("order_status").isin("canceled", "unavailable") | (
+        (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNull())
+    missed = F.coalesce(F.col("order_delivered_customer_date") >= over, F.lit(True))
+    stage = (F.when(F.col("order_delivered_carrier_date") < over, "with_carrier")
+             .when(F.col("order_approved_at") < over, "approved").otherwise("purchased"))
+    return orders.where(due.isNotNull() & missed & ~F.coalesce(out, F.lit(False))).select(
+        "order_id", "customer_id", F.date_add(due, 1).alias("alert_date"), stage.alias("stage"))

@@ -14,7 +14,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import baskets, churn, customers, delivery, enrich, regional, sellers, tracking
+from orderlens.operators import (baskets, churn, customers, delivery, enrich, overdue, places, pricing, regional,
+                                 reviews, sellers, tracking)
 from orderlens.session import ensure_checkpoint_dir, output_root
 from orderlens.sources.export import export_csv
 from orderlens.sources.tables import load_tables
@@ -356,3 +357,36 @@ def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     (items,) = tables_of(spark, root, "order_items")
     return baskets.products_bought_together(items)
+
+
+# --- places, prices and comments --------------------------------------------
+
+def clean_zip_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per zip prefix from the raw list of observed coordinates."""
+    return places.clean_zip_directory(*tables_of(spark, root, "geolocation"))
+
+
+def shipping_by_distance(spark: SparkSession, root: str, band_km: int = 250) -> DataFrame:
+    """How freight, delivery time and lateness change with the distance between seller and customer."""
+    tables = tables_of(spark, root, "order_items", "shop_orders", "shop_customers", "sellers")
+    return places.shipping_by_distance(*tables, clean_zip_directory(spark, root), band_km)
+
+
+def review_complaint_words(spark: SparkSession, root: str, below_score: int = 3) -> DataFrame:
+    """The words of customers' comments, with how many low-scored and other reviews use them."""
+    return reviews.review_complaint_words(*tables_of(spark, root, "order_reviews"), below_score)
+
+
+def price_before_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line with the price its product last sold for before."""
+    return pricing.price_before_sale(*tables_of(spark, root, "order_items", "shop_orders"))
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by month, state and category with all subtotals and the grand total."""
+    return pricing.revenue_subtotals(*tables_of(spark, root, "order_items", "shop_orders", "shop_customers", "products"))
+
+
+def seller_late_orders_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    """For every sale, how many of the seller's earlier orders were overdue at that moment."""
+    return overdue.seller_late_orders_at_sale(*tables_of(spark, root, "order_items", "shop_orders"))

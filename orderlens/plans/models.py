@@ -9,8 +9,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import propensity, segments
+from orderlens.functions import day
+from orderlens.operators import lateness, propensity, segments
 from orderlens.plans.kpis import churn_features_table, tables_of
 from orderlens.session import ensure_checkpoint_dir, scratch_folder
 
@@ -40,10 +42,15 @@ def customer_segments_kmeans(spark: SparkSession, root: str, as_of: _dt.date | s
 
 def churn_propensity_model(spark: SparkSession, root: str, as_of: _dt.date | str | None = None,
                            days: int = 180, model_dir: str | None = None) -> DataFrame:
-    """Fit the churn model on the churn table, keep it, and score every row of the table."""
+    """Fit the churn model on the churn table, keep it, and score every row of the table.
+
+    ``as_of`` defaults to the date of the latest purchase: seen from today,
+    every person in older data has churned, and there is nothing to learn.
+    """
     custs, orders, items, reviews = tables_of(spark, root, "shop_customers", "shop_orders",
                                        "order_items", "order_reviews")
     ensure_checkpoint_dir(spark)
+    as_of = as_of or orders.agg(F.max(day("order_purchase_timestamp"))).first()[0]
     table = churn_features_table(custs, orders, items, reviews, as_of, days).checkpoint()
     if table.isEmpty():
         # nothing to learn from: no rows to score either
@@ -53,3 +60,18 @@ def churn_propensity_model(spark: SparkSession, root: str, as_of: _dt.date | str
     model.write().save(f"{target}/model")
     # score with the kept model: the in-memory one also carries its training summary
     return propensity.score_churn(propensity.load_churn_model(f"{target}/model"), table)
+
+
+def late_delivery_risk(spark: SparkSession, root: str, days: int = 90, model_dir: str | None = None) -> DataFrame:
+    """Learn from past deliveries which orders arrive late, keep the model, and score every order handed over."""
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    (orders,) = tables_of(spark, root, "shop_orders")
+    ensure_checkpoint_dir(spark)
+    rows = lateness.handed_over_orders(orders, days).checkpoint()
+    if rows.where("split = 'train' and late is not null").isEmpty():
+        # no past to learn from: late or not is equally likely
+        return rows.select("order_id", "split", "late", F.lit(0.5).alias("late_probability"))
+    target = model_dir or scratch_folder(spark, "models/late_delivery_risk")
+    lateness.fit_lateness_model(rows).write().save(f"{target}/model")
+    return lateness.score_lateness(LogisticRegressionModel.load(f"{target}/model"), rows)

@@ -18,7 +18,7 @@ from orderlens.operators import churn, customers, delivery, quality, regional, t
 from orderlens.plans.kpis import kpi_folder
 from orderlens.session import ensure_checkpoint_dir, file_system, output_root, scratch_folder
 from orderlens.sources.export import NULL_TOKEN, export_csv, read_csv
-from orderlens.sources.keyed_table import merge_into, read_keyed
+from orderlens.sources.keyed_table import merge_into, read_latest
 from orderlens.sources.landing import land_tables
 from orderlens.sources.schema import TABLE_NAMES, struct_type
 from orderlens.sources.tables import bind, flag_unfit, load_tables, register_views, scan_csv, table_path
@@ -149,7 +149,7 @@ def merge_batches(spark: SparkSession, batches: Sequence[DataFrame], target: str
     """Upsert each batch in turn into the keyed table at ``target``; returns the final table."""
     for batch in batches:
         merge_into(spark, batch.select(*schema.names), target, keys)
-    return read_keyed(spark, target, keys, schema)
+    return read_latest(spark, target, schema)
 
 
 def clean_orders_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

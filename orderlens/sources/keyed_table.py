@@ -1,74 +1,55 @@
-"""A persistent Parquet table kept unique by key, updated by upserts.
+"""Parquet tables that each batch brings up to date.
 
-Each merge writes its batch, one row per key, to a new folder
-``merge-<number>`` of the table; readers take every key's row from the
-latest merge that holds it.  A merge counts once Spark has marked its
-folder complete (``_SUCCESS``) and never touches earlier folders, so:
-
-* a stopped merge changes nothing and can simply be run again;
-* merging the same batch twice leaves the table's rows unchanged;
-* batches merged in any order give the same table when equal keys carry
-  equal rows;
-* the work of a merge grows with its batch, not with the table.
-
-Now and then a merge also writes the whole table to ``whole-<number>``, from
-which readers then start.  Folders with smaller numbers are no longer read
-after that and may be removed once no reader uses them.  Merges of one table
+A table is a folder of snapshots; readers take the latest complete one.  A
+merge writes one new snapshot: the rows of the last one that the batch does
+not replace, and the batch.  So a stopped merge changes nothing and can be run
+again, and merging a batch twice gives the same rows.  Older snapshots are no
+longer read and may be removed once no reader uses them.  Merges of one table
 run one after another.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.session import file_system
 
-MERGE = "_merge"
-
 
-def _folders(spark: SparkSession, path: str, inside: str = "") -> list[tuple[int, str]]:
-    """Number and name of each of the table's folders, in order; ``inside`` names a file they must hold."""
-    fs, pattern = file_system(spark, f"{path}/*-*{inside}")
+def _snapshots(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+    """Names of the snapshots that hold the file ``inside``, oldest first."""
+    fs, pattern = file_system(spark, f"{path}/snapshot-*{inside}")
     found = [status.getPath() for status in fs.globStatus(pattern) or []]
-    names = [(p.getParent() if inside else p).getName() for p in found]
-    return sorted((int(name.split("-")[1]), name) for name in names)
+    return sorted((p.getParent() if inside else p).getName() for p in found)
 
 
-def _current(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """The complete folders that make up the table: the latest whole copy and the merges after it."""
-    complete = _folders(spark, path, "/_SUCCESS")
-    start = max((number for number, name in complete if name.startswith("whole")), default=0)
-    return [(number, name) for number, name in complete if number >= start]
-
-
-def _write(rows: DataFrame, path: str, kind: str) -> None:
-    number = max((n for n, _ in _folders(rows.sparkSession, path)), default=0) + 1
-    rows.withColumn(MERGE, F.lit(number).cast("long")).write.parquet(f"{path}/{kind}-{number:09d}")
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of the table at ``path``; none before its first snapshot."""
+    complete = _snapshots(spark, path, "/_SUCCESS")
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{complete[-1]}")
 
 
-def read_keyed(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current rows of the table at ``path``; none before its first merge."""
-    folders = [f"{path}/{name}" for _, name in _current(spark, path)]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(MERGE, T.LongType())])).parquet(*folders)
-    if len(folders) > 1:
-        latest = Window.partitionBy(*keys).orderBy(F.desc(MERGE))
-        rows = rows.withColumn("_age", F.row_number().over(latest)).where("_age = 1")
-    return rows.select(*schema.names)
+def replace_latest(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the table's next snapshot."""
+    last = _snapshots(rows.sparkSession, path)
+    number = int(last[-1].split("-")[1]) + 1 if last else 1
+    rows.write.parquet(f"{path}/snapshot-{number:09d}")
 
 
-def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-               whole_every: int = 50) -> None:
-    """Upsert ``updates`` into the keyed table at ``path`` (created on first use).
+def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> None:
+    """Upsert ``updates`` into the table at ``path`` (created on first use).
 
     Within the batch one row per key is kept; that row replaces any
     existing row with an equal key (NULL keys compare equal).  All batches
-    have the same columns.  After every ``whole_every`` merges the whole
-    table is written anew, which bounds the folders a reader opens.
+    have the same columns.
     """
-    _write(updates.dropDuplicates(keys), path, "merge")
-    if len(_current(spark, path)) > whole_every:
-        _write(read_keyed(spark, path, keys, updates.schema), path, "whole")
+    new = updates.dropDuplicates(keys)
+    old = read_latest(spark, path, updates.schema)
+    replaced = updates.select(*[F.col(key).alias(f"_new_{key}") for key in keys]).distinct()
+    same_key = reduce(lambda a, b: a & b, [old[key].eqNullSafe(replaced[f"_new_{key}"]) for key in keys])
+    replace_latest(old.join(replaced, same_key, "left_anti").unionByName(new), path)

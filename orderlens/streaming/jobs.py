@@ -26,7 +26,9 @@ under the session's output root.
 
 from __future__ import annotations
 
+import datetime as _dt
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +38,10 @@ from pyspark.sql import types as T
 from orderlens.functions import day, days_between
 from orderlens.operators.delivery import DELAYED_LINE_COLUMNS
 from orderlens.operators.enrich import late_to_carrier
-from orderlens.session import file_system, scratch_folder
-from orderlens.sources.keyed_table import merge_into, read_keyed
+from orderlens.operators.tracking import missed_deliveries
+from orderlens.operators.visits import EVENT_SCHEMA, GAP, SESSION_SCHEMA, activity_sessions
+from orderlens.session import ensure_checkpoint_dir, file_system, scratch_folder
+from orderlens.sources.keyed_table import merge_into, read_latest, replace_latest
 from orderlens.sources.schema import struct_type
 from orderlens.sources.tables import read_table, table_path
 
@@ -75,13 +79,14 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
 
 
 def table_stream(spark: SparkSession, location: str, table: str,
-                 bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+                 bytes_per_trigger: int = BATCH_BYTES, schema: T.StructType | None = None) -> DataFrame:
     """A stream of ``table``'s rows from a folder of arriving Parquet files, or one file.
 
     ``location`` is either that folder or the root holding ``<table>.parquet``.
+    ``schema`` is only needed for tables without a declared one.
     """
     path = table_path(location, table) if not location.rstrip("/").endswith(".parquet") else location
-    reader = (spark.readStream.schema(struct_type(table))
+    reader = (spark.readStream.schema(schema or struct_type(table))
               .option("maxBytesPerTrigger", bytes_per_trigger))
     fs, location_path = file_system(spark, path)
     if fs.getFileStatus(location_path).isFile():
@@ -103,19 +108,19 @@ def _append(stream: DataFrame, folders: StreamFolders, trigger_once: bool = True
     return writer.start()
 
 
-def _upsert(stream: DataFrame, folders: StreamFolders, keys: list[str],
-            trigger_once: bool = True):
-    spark = stream.sparkSession
-
-    def merge_batch(batch: DataFrame, _epoch: int) -> None:
-        merge_into(spark, batch, folders.output, keys)
-
-    writer = (stream.writeStream.outputMode("update").foreachBatch(merge_batch)
+def _each_batch(stream: DataFrame, folders: StreamFolders, act: Callable[[DataFrame], None],
+                trigger_once: bool = True):
+    writer = (stream.writeStream.outputMode("update").foreachBatch(lambda batch, _epoch: act(batch))
               .option("checkpointLocation", folders.checkpoint))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
+def _upsert(stream: DataFrame, folders: StreamFolders, keys: list[str], trigger_once: bool = True):
+    return _each_batch(stream, folders, lambda batch: merge_into(stream.sparkSession, batch, folders.output, keys),
+                       trigger_once)
+
+
 # --- stream definitions ---------------------------------------------------------
 
 def delayed_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -216,7 +221,7 @@ def run_order_status_counts_stream(spark: SparkSession, root: str,
     _await(_upsert(order_status_counts(orders), folders, ["order_status"]))
     schema = T.StructType([T.StructField("order_status", T.StringType()),
                            T.StructField("order_count", T.LongType())])
-    return read_keyed(spark, folders.output, ["order_status"], schema)
+    return read_latest(spark, folders.output, schema)
 
 
 def run_daily_purchase_counts_stream(spark: SparkSession, root: str,
@@ -228,7 +233,7 @@ def run_daily_purchase_counts_stream(spark: SparkSession, root: str,
     _await(_upsert(daily_purchase_counts(orders), folders, ["purchase_date"]))
     schema = T.StructType([T.StructField("purchase_date", T.DateType()),
                            T.StructField("order_count", T.LongType())])
-    return read_keyed(spark, folders.output, ["purchase_date"], schema)
+    return read_latest(spark, folders.output, schema)
 
 
 def run_late_deliveries_stream(spark: SparkSession, root: str,
@@ -266,4 +271,99 @@ def run_lifetime_value_upsert_stream(spark: SparkSession, root: str,
     _await(_upsert(values, folders, ["customer_unique_id"]))
     schema = T.StructType([T.StructField("customer_unique_id", T.StringType()),
                            T.StructField("lifetime_value", T.DoubleType())])
-    return read_keyed(spark, folders.output, ["customer_unique_id"], schema)
+    return read_latest(spark, folders.output, schema)
+
+
+def _merge_sessions(spark: SparkSession, batch: DataFrame, output: str, gap: _dt.timedelta) -> None:
+    """Bring the session table at ``output`` up to date with a batch of events.
+
+    Per user, only the stretch from the first to the last session that the
+    batch touches is worked out again, from the events kept for it.
+    """
+    history = f"{output}/events"
+    new = batch.where("user_id is not null and ts is not null")
+    # first kept, then counted: an event that a replayed batch keeps twice still counts once
+    new.withColumn("day", day("ts")).write.mode("append").partitionBy("day").parquet(history)
+    old = read_latest(spark, f"{output}/sessions", SESSION_SCHEMA)
+    bounds = new.groupBy("user_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    touched = (old.join(bounds, "user_id")
+               .where((F.col("session_end") >= F.col("first") - F.lit(gap)) & (F.col("session_start") <= F.col("last") + F.lit(gap)))
+               .groupBy("user_id").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last")))
+    stretch = bounds.union(touched).groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last")).checkpoint()
+    days = stretch.agg(F.min(day("first")), F.max(day("last"))).first()
+    events = (spark.read.schema(T.StructType([*EVENT_SCHEMA.fields, T.StructField("day", T.DateType())])).parquet(history)
+              .where(F.col("day").between(*days)).join(stretch, "user_id").where("ts between first and last"))
+    kept = old.join(stretch, (old["user_id"] == stretch["user_id"]) & old["session_start"].between(
+        stretch["first"], stretch["last"]), "left_anti")
+    replace_latest(kept.union(activity_sessions(events, gap)), f"{output}/sessions")
+
+
+def run_activity_sessions_stream(spark: SparkSession, root: str, gap: _dt.timedelta = GAP,
+                                 folders: StreamFolders | None = None,
+                                 bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Keep a table of users' visits current as activity events arrive, however late."""
+    ensure_checkpoint_dir(spark)
+    folders = folders or StreamFolders.fresh(spark, "activity_sessions")
+    events = table_stream(spark, root, "events", bytes_per_trigger, EVENT_SCHEMA)
+
+    def merge(batch: DataFrame) -> None:
+        if not batch.where("user_id is not null and ts is not null").isEmpty():
+            _merge_sessions(spark, batch, folders.output, gap)
+
+    _await(_each_batch(events, folders, merge))
+    return read_latest(spark, f"{folders.output}/sessions", SESSION_SCHEMA)
+
+
+ALERT_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("customer_id", T.StringType()),
+                             T.StructField("alert_date", T.DateType()), T.StructField("stage", T.StringType())])
+
+
+def raise_alerts(spark: SparkSession, missed: DataFrame, output: str, today: _dt.date) -> None:
+    """Append an alert for every order that is overdue ``today``, and remember the others.
+
+    ``missed`` holds newly seen orders; those remembered from earlier calls
+    fall due by the date alone.  An order with an alert never gets another,
+    so a call that stopped halfway can be repeated.
+    """
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(f"{output}/alerts") if _exists(spark, f"{output}/alerts") else \
+        spark.createDataFrame([], ALERT_SCHEMA)
+    waiting = (read_latest(spark, f"{output}/waiting", ALERT_SCHEMA).union(missed).dropDuplicates(["order_id"])
+               .join(alerts.select("order_id"), "order_id", "left_anti").select(*ALERT_SCHEMA.names).checkpoint())
+    due = F.col("alert_date") <= F.lit(today)
+    waiting.where(due).write.mode("append").parquet(f"{output}/alerts")
+    replace_latest(waiting.where(~due), f"{output}/waiting")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, location = file_system(spark, path)
+    return fs.exists(location)
+
+
+def run_missing_delivery_alerts_stream(spark: SparkSession, root: str, today: _dt.date | None = None,
+                                       folders: StreamFolders | None = None,
+                                       bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """One alert for each order that is not delivered by the end of its estimated day.
+
+    The date moves on with the latest purchase seen, so any order's arrival
+    can make others fall due.  A daily run that passes ``today`` raises the
+    alerts of that date even if nothing arrived.
+    """
+    ensure_checkpoint_dir(spark)
+    folders = folders or StreamFolders.fresh(spark, "missing_deliveries")
+    clock = T.StructType([T.StructField("latest", T.DateType())])
+
+    def handle(batch: DataFrame) -> None:
+        seen = batch.select(day("order_purchase_timestamp").alias("latest")).union(
+            read_latest(spark, f"{folders.output}/clock", clock)).agg(F.max("latest").alias("latest"))
+        latest = seen.first()["latest"]
+        if latest is None:
+            return
+        raise_alerts(spark, missed_deliveries(batch), folders.output, latest)
+        replace_latest(spark.createDataFrame([(latest,)], clock), f"{folders.output}/clock")
+
+    _await(_each_batch(table_stream(spark, root, "shop_orders", bytes_per_trigger), folders, handle))
+    if today is not None:
+        raise_alerts(spark, spark.createDataFrame([], ALERT_SCHEMA), folders.output, today)
+    if not _exists(spark, f"{folders.output}/alerts"):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{folders.output}/alerts")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from oracle import rows_of_spark
 from orderlens.plans import pipelines
-from orderlens.sources.keyed_table import merge_into, read_keyed
+from orderlens.sources.keyed_table import merge_into, read_latest
 from orderlens.sources.schema import struct_type
 from orderlens.sources.tables import load_tables
 
@@ -36,7 +36,7 @@ def test_updates_replace_existing_rows(spark, scratch):
     merge_into(spark, df, target, ["k"])
     merge_into(spark, spark.createDataFrame([("k2", 20), (None, 30), ("k3", 4)], "k string, v int"),
                target, ["k"])
-    got = sorted(rows_of_spark(read_keyed(spark, target, ["k"], df.schema)), key=str)
+    got = sorted(rows_of_spark(read_latest(spark, target, df.schema)), key=str)
     assert got == sorted([("k1", 1), ("k2", 20), (None, 30), ("k3", 4)], key=str)
 
 
@@ -52,7 +52,7 @@ def test_stopped_merges_change_nothing_and_can_be_rerun(spark, scratch):
     rows = spark.createDataFrame([(i, i) for i in range(40)], "k long, v long").repartition(4)
     # made-up failure: one task stops while others have written their rows
     broken = rows.withColumn("v", F.when(F.col("k") == 39, F.raise_error("stopped").cast("long")).otherwise(-1))
-    current = lambda: Counter(rows_of_spark(read_keyed(spark, target, ["k"], rows.schema)))
+    current = lambda: Counter(rows_of_spark(read_latest(spark, target, rows.schema)))
     with pytest.raises(Exception, match="stopped"):
         merge_into(spark, broken, target, ["k"])
     assert not current()
@@ -62,13 +62,3 @@ def test_stopped_merges_change_nothing_and_can_be_rerun(spark, scratch):
     assert current() == Counter((i, i) for i in range(40))
     merge_into(spark, rows.where("k < 20").withColumn("v", F.lit(7).cast("long")), target, ["k"])
     assert current() == Counter((i, 7 if i < 20 else i) for i in range(40))
-
-
-def test_whole_copies_keep_the_latest_rows(spark, scratch):
-    target = os.path.join(scratch, "t")
-    for i in range(5):
-        batch = spark.createDataFrame([("same", i), (f"k{i}", i)], "k string, v int")
-        merge_into(spark, batch, target, ["k"], whole_every=2)
-    assert any(name.startswith("whole") for name in os.listdir(target))
-    got = dict(rows_of_spark(read_keyed(spark, target, ["k"], batch.schema)))
-    assert got == {"same": 4, **{f"k{i}": i for i in range(5)}}
