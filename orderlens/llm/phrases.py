@@ -10,15 +10,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.marks import LOW_BITS, RUN_COLUMNS, bitmap, by_branch, counted, marked
 from orderlens.llm.store import saved
 from orderlens.llm.text import hash_windows, mix, split_words, text_bytes, text_groups
 
 #: ASCII capitals become small, and marks that end a piece of text become line feeds.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
-#: Phrase ids of 32 bits: the upper ones name a branch by the first word and part of the phrase.
-_WORD_BITS, _BRANCH_BITS, _LOW_BITS = 6, 10, 22
-#: A bitmap of 2 ** 27 bits (16 MB), at every input size, marks phrases for the next pass.
-_MARK_BITS = 27
+#: This many upper bits of a phrase's id are those of its first word.
+_WORD_BITS = 6
 _RANK_SALTS = 64
 
 
@@ -57,119 +56,28 @@ class Pieces:
         return self._bytes.decode().split()
 
 
-def _marked(marks: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    at = ids >> np.uint32(32 - _MARK_BITS)
-    return marks[at >> np.uint32(3)] >> (at & np.uint32(7)).astype(np.uint8) & 1 > 0
-
-
-def _branches(ids: np.ndarray) -> np.ndarray:
-    """Where each branch begins and ends among sorted ``ids``."""
-    return np.searchsorted(ids, np.arange((1 << _BRANCH_BITS) + 1, dtype=np.uint64) << np.uint64(_LOW_BITS))
-
-
-class PhraseTrie:
-    """Counts of phrase ids: a shallow trie of branches, each a container of ids.
-
-    Ids gather unsorted.  When there are more than ``capacity``, the
-    containers burst into sorted order, the largest branches are spilled
-    whole as runs of distinct ids, and counting goes on with the small ones.
-    """
-
-    def __init__(self, capacity: int = 1 << 24):
-        self.capacity, self._ids, self._size = capacity, [], 0
-
-    def add(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-        """Take in ``ids``; returns the distinct ids and counts of spilled branches, if any."""
-        self._ids.append(ids)
-        self._size += len(ids)
-        return self.spill(self.capacity // 2) if self._size > self.capacity else None
-
-    def spill(self, least: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Take out the largest branches until ``least`` ids are gone (by default all)."""
-        ids = np.sort(np.concatenate([np.empty(0, np.uint32), *self._ids]))
-        sizes = np.diff(_branches(ids))
-        largest = np.argsort(-sizes, kind="stable")
-        out = np.ones(len(sizes), bool)
-        if least is not None:
-            out[largest[1 + np.searchsorted(np.cumsum(sizes[largest]), least):]] = False
-        gone = np.repeat(out, sizes)
-        self._ids = [ids[~gone]]
-        self._size = len(self._ids[0])
-        return np.unique(ids[gone], return_counts=True)
-
-
-def _runs(ids: np.ndarray, counts: np.ndarray, least: int) -> pa.RecordBatch:
-    """One row per branch: its sorted ids in two bytes each under a directory of their upper bits, and their counts."""
-    starts, rows = _branches(ids), []
-    for branch in np.flatnonzero(np.diff(starts)).tolist():
-        low = ids[starts[branch]:starts[branch + 1]] & np.uint32(2 ** _LOW_BITS - 1)
-        directory = np.bincount(low >> np.uint32(16), minlength=1 << (_LOW_BITS - 16)).astype(np.uint32)
-        # more than enough is enough: the sum only has to show whether it reaches least
-        number = np.minimum(counts[starts[branch]:starts[branch + 1]], least).astype(np.min_scalar_type(least))
-        rows.append((branch, directory.tobytes(), low.astype(np.uint16).tobytes(), number.tobytes()))
-    return pa.RecordBatch.from_pylist([dict(zip(_RUN.names, row)) for row in rows], _RUN)
-
-
-_RUN = pa.schema([("branch", pa.int32()), ("directory", pa.binary()), ("low", pa.binary()), ("counts", pa.binary())])
-
-
-def _by_branch(runs: DataFrame) -> DataFrame:
-    return runs.repartition("branch").sortWithinPartitions("branch")
-
-
 def _frequent_marks(texts: DataFrame, sizes: tuple[int, ...], marks: np.ndarray | None, least: int) -> np.ndarray:
     """Bitmap that marks all phrases of ``sizes`` words with ``least`` occurrences, and few others.
 
     ``marks`` does the same for phrases of one word less: where a phrase has
     a part that is too rare, it is too, and isn't counted.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie()
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for group in text_groups(batch):
                 pieces = Pieces(group["text"], group["lang"].to_pylist())
                 for size in sizes:
-                    first, ids = pieces.phrases(size)
-                    if marks is not None:
-                        ids = ids[_possible(pieces, first, size, min(sizes) - 1, marks)]
-                    if run := trie.add(ids):
-                        yield _runs(*run, least)
-        yield _runs(*trie.spill(), least)
+                    first, found = pieces.phrases(size)
+                    yield found if marks is None else found[_possible(pieces, first, size, min(sizes) - 1, marks)]
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, found, current = np.zeros(1 << _LOW_BITS, np.uint32), None, None
-        upper = np.arange(1 << (_LOW_BITS - 16), dtype=np.uint32) << np.uint32(16)
-
-        def page() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"branch": pa.array([current], pa.int32()),
-                                               "bits": [np.packbits(found, bitorder="little").tobytes()]})
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["branch"] != current:
-                    if current is not None:
-                        yield page()
-                    total[:], current = 0, row["branch"]
-                    found = np.zeros(1 << (_MARK_BITS - _BRANCH_BITS), bool)
-                at = np.repeat(upper, np.frombuffer(row["directory"], np.uint32)) + np.frombuffer(row["low"], np.uint16)
-                total[at] += np.frombuffer(row["counts"], np.min_scalar_type(least))
-                found[at[total[at] >= least] >> np.uint32(32 - _MARK_BITS)] = True
-        if current is not None:
-            yield page()
-
-    runs = texts.mapInArrow(count, "branch int, directory binary, low binary, counts binary")
-    pages = _by_branch(runs).mapInArrow(merge, "branch int, bits binary").toArrow()
-    found = np.zeros((1 << _BRANCH_BITS, 1 << (_MARK_BITS - _BRANCH_BITS - 3)), np.uint8)
-    for branch, bits in zip(pages["branch"].to_pylist(), pages["bits"]):
-        found[branch] = np.frombuffer(bits.as_buffer(), np.uint8)
-    return found.ravel()
+    return bitmap(texts.mapInArrow(lambda batches: counted(ids(batches), least), RUN_COLUMNS), least)
 
 
 def _possible(pieces: Pieces, first: np.ndarray, size: int, part: int, marks: np.ndarray) -> np.ndarray:
     """Whether every run of ``part`` words within each phrase is marked."""
     at, ids = pieces.phrases(part)
     known = np.zeros(len(pieces.hash), bool)
-    known[at] = _marked(marks, ids)
+    known[at] = marked(marks, ids)
     possible = known[first]
     for step in range(1, size - part + 1):
         possible &= known[first + step]
@@ -219,8 +127,8 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> Data
                     held += add(0, languages[text], "", number)
                 for size in range(1, longest + 1):
                     first, ids = pieces.phrases(size)
-                    wanted = np.flatnonzero(_marked(marks[min(size, 3) - 1], ids))
-                    first, branch = first[wanted], (ids[wanted] >> np.uint32(_LOW_BITS)).tolist()
+                    wanted = np.flatnonzero(marked(marks[min(size, 3) - 1], ids))
+                    first, branch = first[wanted], (ids[wanted] >> np.uint32(LOW_BITS)).tolist()
                     for at, text, part in zip(first.tolist(), pieces.text[first].tolist(), branch):
                         held += add(part, languages[text], " ".join(words[at:at + size]) if size > 1 else words[at], 1)
                 if held > 1_000_000:
@@ -248,7 +156,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> Data
         yield frequent()
 
     runs = texts.mapInArrow(count, "branch int, lang string, phrases string, counts binary")
-    return _by_branch(runs).mapInArrow(merge, "lang string, phrase string, count long").withColumn(
+    return by_branch(runs).mapInArrow(merge, "lang string, phrase string, count long").withColumn(
         "size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
 
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from orderlens.llm import digest_index, manifest, phrases
+from orderlens.llm import digest_index, manifest, marks, phrases
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, {}"
 
@@ -142,7 +142,7 @@ def test_collocations_match_plain_counts(spark):
 
 @pytest.mark.parametrize("capacity", [10, 200, 10_000])
 def test_trie_counts_survive_spills(capacity):
-    rng, trie, total = np.random.default_rng(5), phrases.PhraseTrie(capacity), Counter()
+    rng, trie, total = np.random.default_rng(5), marks.IdTrie(capacity), Counter()
     given = [rng.zipf(1.3, 300).astype(np.uint32) * np.uint32(0x9E3779B9) for _ in range(20)]
     runs = [run for ids in given if (run := trie.add(ids))] + [trie.spill()]
     for ids, counts in runs:
