@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.marks import RUN_COLUMNS, bitmap, counted, marked
 from orderlens.llm.text import Words, hash_spans, hash_windows, mix, split_lines, split_words, text_bytes, text_groups
 
 BUCKETS = 1 << 16
@@ -61,30 +62,52 @@ def buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64), np.r_[words.text, words.text[pairs]]
 
 
+def bucket_counts(texts: DataFrame) -> np.ndarray:
+    """How often each bucket's words and word pairs occur in ``texts``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for group in text_groups(batch):
+                total += np.bincount(buckets(split_words(*text_bytes(group["text"])))[0], minlength=BUCKETS)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "count"])
+
+    sums = texts.select("text").mapInArrow(run, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[sums["bucket"]] = sums["count"]
+    return counts
+
+
+def chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents whose id is in ``ids``.
+
+    A bitmap of the ids, of one size whatever their number, goes to the
+    documents first, so that texts of few others are shuffled for the join.
+    """
+    def hashes(column: pa.Array) -> np.ndarray:
+        return mix(column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)).astype(np.uint32)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield hashes(batch["doc_id"])
+
+    ids = ids.select(F.col("doc_id").cast("long")).where("doc_id is not null")
+    marks = bitmap(ids.mapInArrow(lambda batches: counted(listed(batches), 1), RUN_COLUMNS), 1)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(marks, hashes(batch["doc_id"]))))
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    return rows.mapInArrow(likely, "doc_id long, text string").join(ids.hint("merge"), "doc_id", "left_semi")
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log of its share in trusted text over its share in all of ``docs``.
 
     ``trusted`` holds the ``doc_id`` values whose documents form the target.
     """
-    ids = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for group in text_groups(batch):
-                bucket, text = buckets(split_words(*text_bytes(group["text"])))
-                chosen = group["trusted"].is_valid().to_numpy(zero_copy_only=False)
-                raw += np.bincount(bucket, minlength=BUCKETS)
-                target += np.bincount(bucket[chosen[text]], minlength=BUCKETS)
-        some = np.flatnonzero(raw)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(some), pa.array(raw[some]), pa.array(target[some])], ["bucket", "raw", "target"])
-
-    flagged = docs.select("doc_id", F.col("text").cast("string")).join(ids, "doc_id", "left")
-    sums = (flagged.select("text", "trusted").mapInArrow(run, "bucket long, raw long, target long")
-            .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    counts = np.ones((2, BUCKETS))
-    counts[:, sums["bucket"]] += sums[["target", "raw"]].to_numpy(float).T
+    counts = 1 + np.array([bucket_counts(chosen(docs, trusted)), bucket_counts(docs.select(F.col("text").cast("string")))])
     shares = counts / counts.sum(axis=1, keepdims=True)
     return np.log(shares[0]) - np.log(shares[1])
 
@@ -98,6 +121,8 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2, min_word
     repeated five-word windows), ``mean_log_ratio`` (the likelihood ratio of
     all words and word pairs, per item) and ``kept`` (not failed, and the
     ratio reaches ``threshold``).  A NULL text has no words, so it fails.
+    Repeated rows are judged and counted each, other columns have no effect,
+    and an empty table gives an empty result.
     """
     ratios = log_ratios(docs, trusted)
 
