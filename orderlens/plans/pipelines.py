@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,6 +214,12 @@ NOTEBOOK_KPIS = ("delayed_order_lines", "avg_shipping_time", "revenue_by_custome
                  "avg_return_processing_time", "delivery_time_by_state", "churn_rate_by_state")
 
 
+# what the KPIs read of tables that hold much more
+KPI_COLUMNS = {"products": ("product_id", "product_category_name"),
+               "shop_customers": ("customer_id", "customer_unique_id", "customer_zip_code_prefix"),
+               "geolocation": ("geolocation_zip_code_prefix", "geolocation_state"),
+               "order_reviews": ("review_id", "order_id", "review_score", "review_creation_date")}
+
 DAILY_TABLES = ("shop_orders", "order_items", "products", "shop_customers", "geolocation",
                 "order_payments")
 
@@ -222,19 +229,27 @@ def publish_kpis(spark: SparkSession, tables: Mapping[str, DataFrame], out_root:
                  below_score: int = 3, concurrent: int = 4) -> DataFrame:
     """Compute each named KPI from the loaded tables and write it as CSV under ``out_root``.
 
-    One application and one set of table definitions serve every KPI;
-    each KPI is evaluated once, by its write, which also counts its rows.
+    Each table is read once: the first KPI that needs a part of it leaves its
+    columns on the executors, in memory or on disk, for the others.  Each KPI
+    is evaluated once, by its write, which also counts its rows.
     The KPIs are independent, so up to ``concurrent`` writes are submitted
     at once and their stages share the executors.  Returns ``(kpi, row_count)``.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    shared = {name: df.select(*KPI_COLUMNS.get(name, df.columns)).persist(StorageLevel.MEMORY_AND_DISK)
+              for name, df in tables.items()}
+
     def write(name: str) -> tuple[str, int]:
-        df = KPI_BUILDERS[name](tables, days, below_score)
+        df = KPI_BUILDERS[name](shared, days, below_score)
         return name, export_csv(df, f"{out_root.rstrip('/')}/{name}")
 
-    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
-        counts = list(pool.map(write, names))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+            counts = list(pool.map(write, names))
+    finally:
+        for df in shared.values():
+            df.unpersist()
     return spark.createDataFrame(counts, KPI_COUNT_SCHEMA)
 
 

@@ -17,7 +17,7 @@ from test_reference_sql import job
 @pytest.fixture(scope="module")
 def empty_root(tmp_path_factory):
     root = str(tmp_path_factory.mktemp("empty"))
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "events"):
         table = pq.read_table(os.path.join(data_dir("odd"), f"{name}.parquet"))
         pq.write_table(table.slice(0, 0), os.path.join(root, f"{name}.parquet"))
     return root
@@ -31,7 +31,7 @@ def test_empty_tables_match_reference_sql(spark, empty_root, name):
 
 
 @pytest.mark.parametrize("name", ["approx_persons_by_state", "delivery_time_quantiles_by_state",
-                                  "customer_segments_kmeans", "churn_propensity_model"])
+                                  "customer_segments_kmeans", "churn_propensity_model", "late_delivery_risk"])
 def test_empty_tables_give_empty_results(spark, empty_root, name, scratch):
     fn = job(name)
     df = fn(spark, empty_root, model_dir=scratch) if "model_dir" in fn.__code__.co_varnames \

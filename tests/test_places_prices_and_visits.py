@@ -14,7 +14,7 @@ from conftest import data_dir
 from oracle import duck, rows_of_duck, rows_of_spark, same_rows
 from orderlens.operators import overdue, places, pricing, reference_sql, reviews
 from orderlens.operators.visits import activity_sessions
-from orderlens.plans import models
+from orderlens.plans import models, pipelines
 from orderlens.sources.tables import read_table
 from orderlens.streaming import jobs as S
 from test_streams import two_waves
@@ -143,3 +143,18 @@ def test_missing_deliveries_alert_once_and_by_date_alone(spark, scratch):
     later = S.run_missing_delivery_alerts_stream(spark, f"{scratch}/arrivals", today=dt.date(2030, 1, 1), folders=folders)
     assert later.count() > before and later.count() == later.select("order_id").distinct().count()
     assert read_table(spark, data_dir("odd"), "shop_orders").join(later, "order_id", "left_semi").count() >= later.count()
+
+
+def test_publishing_reads_each_table_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        reads.add(1)
+        return value
+
+    # a column that every KPI's lines need notes how often its rows are read
+    orders = read_table(spark, data_dir("odd"), "shop_orders")
+    tables = pipelines.load_tables(spark, data_dir("odd"), tables=pipelines.DAILY_TABLES)
+    tables["shop_orders"] = orders.withColumn("order_id", F.udf(noted, "string").asNondeterministic()("order_id"))
+    found = pipelines.publish_kpis(spark, tables, scratch)
+    assert found.count() == len(pipelines.DAILY_KPIS) and reads.value == orders.count()
