@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: The upper bits of an id name its branch.
 BRANCH_BITS, LOW_BITS = 10, 22
