@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from oracle import duck, rows_of_duck, rows_of_spark, same_rows
 from orderlens.operators import overdue, places, pricing, reference_sql, reviews
-from orderlens.operators.visits import activity_sessions
 from orderlens.plans import models, pipelines
 from orderlens.sources.tables import read_table
 from orderlens.streaming import jobs as S
