@@ -16,6 +16,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from orderlens.plans import pipelines
+from orderlens.sources.landing import latest_landing
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -33,8 +34,9 @@ def main(argv: list[str] | None = None) -> None:
         source = args.input
         if args.format == "csv":
             # parse and type the text files once; every KPI then reads typed Parquet
-            source = f"{args.output.rstrip('/')}/_landing"
-            pipelines.raw_table_landing(spark, args.input, source, "csv")
+            landing = f"{args.output.rstrip('/')}/_landing"
+            pipelines.raw_table_landing(spark, args.input, landing, "csv")
+            source = latest_landing(spark, landing)
         job = pipelines.daily_kpi_publish if args.job == "daily" else pipelines.notebook_kpi_export
         result = job(spark, source, args.output, days=args.days)
     for row in result.collect():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import day
-from orderlens.operators import lateness, propensity, segments
+from orderlens.operators import demand, lateness, propensity, segments
 from orderlens.plans.kpis import churn_features_table, tables_of
 from orderlens.session import ensure_checkpoint_dir, scratch_folder
 
@@ -75,3 +75,14 @@ def late_delivery_risk(spark: SparkSession, root: str, days: int = 90, model_dir
     target = model_dir or scratch_folder(spark, "models/late_delivery_risk")
     lateness.fit_lateness_model(rows).write().save(f"{target}/model")
     return lateness.score_lateness(LogisticRegressionModel.load(f"{target}/model"), rows)
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str, weeks: int = 8) -> DataFrame:
+    """Order lines per category and week: the last finished weeks with their forecast, and the weeks to come."""
+    items, orders, products = tables_of(spark, root, "order_items", "shop_orders", "products")
+    ensure_checkpoint_dir(spark)
+    latest = orders.agg(F.max(day("order_purchase_timestamp"))).first()[0]
+    # without any order nothing is counted, whatever the week
+    until = demand.monday(latest or _dt.date.today())
+    counts = demand.weekly_lines(items, orders, products, until).checkpoint()
+    return demand.forecast_demand(counts, until, weeks)

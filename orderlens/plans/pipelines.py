@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.operators import churn, customers, delivery, quality, regional, tracking
+from orderlens.operators import churn, customers, delivery, mart, quality, regional, tracking
 from orderlens.plans.kpis import kpi_folder
 from orderlens.session import ensure_checkpoint_dir, file_system, output_root, scratch_folder
 from orderlens.sources.export import NULL_TOKEN, export_csv, read_csv
 from orderlens.sources.keyed_table import merge_into, read_latest
-from orderlens.sources.landing import land_tables
+from orderlens.sources.landing import land_tables, latest_landing
+from orderlens.sources.member_keys import number_members
 from orderlens.sources.schema import TABLE_NAMES, struct_type
 from orderlens.sources.tables import bind, flag_unfit, load_tables, register_views, scan_csv, table_path
 
@@ -61,7 +62,7 @@ def csv_load_quarantine(spark: SparkSession, path: str, table: str = "order_item
                         target: str | None = None) -> DataFrame:
     """Load a headed CSV of ``table`` with its declared types and set aside rows that do not fit them.
 
-    Under ``target``, ``<table>`` holds the typed rows and ``<table>_quarantine``
+    In the latest landing under ``target``, ``<table>`` holds the typed rows and ``<table>_quarantine``
     the others whole, as received; a rerun replaces both.  Returns one row per
     unfit value: the row's first two columns, ``column_name`` and ``bad_value``.
     """
@@ -71,7 +72,7 @@ def csv_load_quarantine(spark: SparkSession, path: str, table: str = "order_item
     land_tables(spark, {table: bind(text.where(fits).drop("unfit"), table),
                         f"{table}_quarantine": text.where(~fits)}, where)
     keys = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in struct_type(table)[:2]]
-    return (spark.read.parquet(table_path(where, f"{table}_quarantine"))
+    return (spark.read.parquet(table_path(latest_landing(spark, where), f"{table}_quarantine"))
             .select(*keys, F.inline("unfit")))
 
 
@@ -108,7 +109,26 @@ def order_tracking_table(spark: SparkSession, root: str, target: str | None = No
     rows = tracking.order_tracking(t["shop_orders"], t["order_items"], t["shop_customers"], t["order_reviews"])
     where = target or f"{output_root(spark)}/tracking"
     land_tables(spark, {"order_tracking": rows}, where)
-    return spark.read.parquet(table_path(where, "order_tracking"))
+    return spark.read.parquet(table_path(latest_landing(spark, where), "order_tracking"))
+
+
+def sales_star_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the sales mart: order lines as facts, and the persons, products and sellers they point to.
+
+    Facts and dimensions become visible together.  The numbers of all members
+    ever seen are kept under ``target``, so every later run gives them again.
+    """
+    t = load_tables(spark, root, tables=["order_items", "shop_orders", "shop_customers", "products", "sellers"])
+    where = target or f"{output_root(spark)}/sales_mart"
+    dimensions = {}
+    for name, member, rows in (("person", "customer_unique_id", mart.persons(t["shop_customers"])),
+                               ("product", "product_id", t["products"].dropDuplicates(["product_id"])),
+                               ("seller", "seller_id", t["sellers"].dropDuplicates(["seller_id"]))):
+        numbers = number_members(spark, rows.select(member), f"{where}/{name}_keys")
+        dimensions[name] = rows.join(numbers.toDF(member, f"{name}_key"), member)
+    facts = mart.sales(t["order_items"], t["shop_orders"], t["shop_customers"], *dimensions.values())
+    land_tables(spark, {"sales": facts, **dimensions}, where)
+    return spark.read.parquet(table_path(latest_landing(spark, where), "sales"))
 
 
 # --- questions in SQL ---------------------------------------------------------------

@@ -19,16 +19,22 @@ from pyspark.sql import types as T
 from orderlens.session import file_system
 
 
-def _snapshots(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+def snapshots(spark: SparkSession, path: str, inside: str = "") -> list[str]:
     """Names of the snapshots that hold the file ``inside``, oldest first."""
     fs, pattern = file_system(spark, f"{path}/snapshot-*{inside}")
     found = [status.getPath() for status in fs.globStatus(pattern) or []]
     return sorted((p.getParent() if inside else p).getName() for p in found)
 
 
+def next_snapshot(spark: SparkSession, path: str) -> str:
+    """Folder for the next snapshot at ``path``."""
+    last = snapshots(spark, path)
+    return f"{path}/snapshot-{int(last[-1].split('-')[1]) + 1 if last else 1:09d}"
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The current rows of the table at ``path``; none before its first snapshot."""
-    complete = _snapshots(spark, path, "/_SUCCESS")
+    complete = snapshots(spark, path, "/_SUCCESS")
     if not complete:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/{complete[-1]}")
@@ -36,9 +42,7 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def replace_latest(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as the table's next snapshot."""
-    last = _snapshots(rows.sparkSession, path)
-    number = int(last[-1].split("-")[1]) + 1 if last else 1
-    rows.write.parquet(f"{path}/snapshot-{number:09d}")
+    rows.write.parquet(next_snapshot(rows.sparkSession, path))
 
 
 def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> None:

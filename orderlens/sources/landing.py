@@ -1,4 +1,9 @@
-"""Landing raw tables as typed Parquet under one storage root."""
+"""Landing raw tables as typed Parquet under one storage root.
+
+Each landing is a new folder of whole tables.  A small marker file, written
+last, makes it the one that readers take, so they see all tables of a landing
+or none, also on object stores, which cannot move a folder in one step.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +14,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.session import file_system, run_id
+from orderlens.session import file_system
+from orderlens.sources.keyed_table import next_snapshot, snapshots
 from orderlens.sources.tables import table_path
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("row_count", T.LongType())])
+MARKER = "_LANDED"
 
 
 def land_table(df: DataFrame, uri: str) -> int:
@@ -23,32 +30,26 @@ def land_table(df: DataFrame, uri: str) -> int:
     return int(obs.get["rows"])
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    fs, old = file_system(spark, source)
-    _, new = file_system(spark, target)
-    fs.mkdirs(new.getParent())
-    if not fs.rename(old, new):
-        raise OSError(f"cannot move {source} to {target}")
+def latest_landing(spark: SparkSession, root_uri: str) -> str:
+    """The folder of the latest complete landing under ``root_uri``, a root for :func:`load_tables`."""
+    root = root_uri.rstrip("/")
+    complete = snapshots(spark, root, f"/{MARKER}")
+    if not complete:
+        raise FileNotFoundError(f"no complete landing under {root_uri}")
+    return f"{root}/{complete[-1]}"
 
 
 def land_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root_uri: str,
                 concurrent: int = 4) -> DataFrame:
-    """Land every table under ``root_uri`` as ``<table>.parquet``; returns ``(table_name, row_count)``.
-
-    All tables are first written to a new folder ``_runs/<run>`` under the
-    root, so a run that stops or fails while writing leaves the earlier
-    landing as it was.  Then each earlier table moves to ``_runs/<run>/replaced``
-    and the new one takes its place; nothing is deleted, and replaced copies
-    can be removed when nobody needs them.  The landed root can be read back
-    with :func:`orderlens.sources.tables.load_tables`.
+    """Land every table in a new folder under ``root_uri``; returns ``(table_name, row_count)``.
+
+    A run that stops or fails leaves the earlier landing the latest one.
+    Nothing is moved or deleted; earlier landings can be removed once nobody
+    reads them.
     """
-    run = f"{root_uri.rstrip('/')}/_runs/{run_id()}"
+    target = next_snapshot(spark, root_uri.rstrip("/"))
     with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
-        counts = list(pool.map(lambda name: (name, land_table(tables[name], table_path(run, name))), tables))
-    for name in tables:
-        target = table_path(root_uri, name)
-        fs, path = file_system(spark, target)
-        if fs.exists(path):
-            _move(spark, target, table_path(f"{run}/replaced", name))
-        _move(spark, table_path(run, name), target)
+        counts = list(pool.map(lambda name: (name, land_table(tables[name], table_path(target, name))), tables))
+    fs, marker = file_system(spark, f"{target}/{MARKER}")
+    fs.create(marker, False).close()
     return spark.createDataFrame(counts, COUNT_SCHEMA)

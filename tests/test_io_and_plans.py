@@ -12,6 +12,7 @@ from oracle import rows_of_spark, same_rows
 from orderlens.operators import regional
 from orderlens.plans import kpis, pipelines
 from orderlens.sources.export import export_csv, read_csv
+from orderlens.sources.landing import land_tables, latest_landing
 from orderlens.sources.tables import MissingColumnError, bind, load_tables, read_table
 
 
@@ -82,7 +83,7 @@ def test_landing_round_trip(spark, scratch):
     landed = os.path.join(scratch, "landing")
     counts = dict(rows_of_spark(pipelines.raw_table_landing(spark, data_dir("odd"), landed)))
     src = load_tables(spark, data_dir("odd"))
-    back = load_tables(spark, landed)
+    back = load_tables(spark, latest_landing(spark, landed))
     for name, df in src.items():
         assert counts[name] == df.count()
         assert df.exceptAll(back[name]).count() == 0 and back[name].exceptAll(df).count() == 0
@@ -91,8 +92,6 @@ def test_landing_round_trip(spark, scratch):
 def test_failed_landing_keeps_the_earlier_one(spark, scratch):
     from pyspark.sql import functions as F
 
-    from orderlens.sources.landing import land_tables
-
     good = load_tables(spark, data_dir("odd"), tables=["products", "sellers"])
     land_tables(spark, good, scratch)
     # made-up failure while the second table is written
@@ -101,7 +100,7 @@ def test_failed_landing_keeps_the_earlier_one(spark, scratch):
         land_tables(spark, {**good, "sellers": broken}, scratch)
     for _ in range(2):
         for name, df in good.items():
-            back = read_table(spark, scratch, name)
+            back = read_table(spark, latest_landing(spark, scratch), name)
             assert back.count() == df.count() and df.exceptAll(back).count() == 0
         land_tables(spark, good, scratch)
 
