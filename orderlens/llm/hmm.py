@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,11 @@ from orderlens.llm.store import saved
 from orderlens.llm.text import Words, held_out, split_words, text_bytes, text_groups
 
 CLASSES = 256
-SEGMENT = 64
 PRIOR = 0.5
+#: Texts are worked on in segments of so many symbols at once; in training, each also sees its neighbours' nearest ones.
+SEGMENT, CONTEXT = 256, 32
+#: Longer texts are scored by one matrix per segment instead of symbol by symbol.
+LONG = 8 * SEGMENT
 
 
 def _classes(data: np.ndarray, words: Words) -> np.ndarray:
@@ -80,10 +84,15 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.first("kind").alias("kind"), F.sum("count").alias("count")))
 
 
-def lexicon(vocabulary: DataFrame, texts: int, max_words: int) -> Lexicon:
-    """The ``max_words`` most frequent words of ``vocabulary``, and totals of the others by class."""
-    top = vocabulary.orderBy(F.desc("count"), "word").limit(max_words).toPandas()
+def frequent_words(tokens: int) -> int:
+    """How many words get emissions of their own, growing with the corpus as its vocabulary does, but slower."""
+    return int(300 * tokens ** (1 / 3))
+
+
+def lexicon(vocabulary: DataFrame, texts: int) -> Lexicon:
+    """The most frequent words of ``vocabulary``, and totals of the others by class."""
     totals = vocabulary.groupBy("kind").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toPandas()
+    top = vocabulary.orderBy(F.desc("count"), "word").limit(frequent_words(int(totals["tokens"].sum()))).toPandas()
     tokens, words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
     tokens[totals["kind"]], words[totals["kind"]] = totals["tokens"], totals["words"]
     np.subtract.at(tokens, top["kind"], top["count"])
@@ -139,16 +148,18 @@ class HiddenMarkovModel:
         move = np.full((states, states), 0.05 / states) + 0.95 * np.eye(states)
         return cls(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
 
-    def _forward(self, symbols: np.ndarray, start: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _forward(self, symbols: np.ndarray, start: np.ndarray, size: np.ndarray,
+                 before: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Scaled forward recursion over sequences sorted by falling ``size``, one step of all at a time.
 
-        Yields the emissions, state probabilities and scale of the sequences
-        that reach the step.
+        ``before`` holds each sequence's state probabilities at its first
+        symbol.  Yields the emissions, state probabilities and scale of the
+        sequences that reach the step.
         """
         active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), "left")
         for step, count in enumerate(active):
             emit = self.emit[symbols[start[:count] + step]]
-            state = emit * (state[:count] @ self.move if step else self.start)
+            state = emit * (state[:count] @ self.move if step else before[:count])
             scale = state.sum(axis=1)
             state = state / scale[:, None]
             yield emit, state, scale
@@ -156,37 +167,75 @@ class HiddenMarkovModel:
     def log_likelihood(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Exact natural log probability of each sequence ``symbols[offsets[i]:offsets[i + 1]]``."""
         size = np.diff(offsets)
-        order = np.argsort(-size, kind="stable")
-        total = np.zeros(len(size))
-        for _, _, scale in self._forward(symbols, offsets[:-1][order], size[order]):
+        short = np.flatnonzero(size <= LONG)
+        order = short[np.argsort(-size[short], kind="stable")]
+        total = np.zeros(len(order))
+        for _, _, scale in self._forward(symbols, offsets[:-1][order], size[order], np.tile(self.start, (len(order), 1))):
             total[:len(scale)] += np.log(scale)
         out = np.empty(len(size))
         out[order] = total
+        for text in np.flatnonzero(size > LONG):
+            out[text] = self._long_log_likelihood(symbols[offsets[text]:offsets[text + 1]])
         return out
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Expected starts, transitions and emissions, sequences taken in segments of :data:`SEGMENT` symbols."""
-        size = np.diff(offsets)
-        parts = -(-size // SEGMENT)
-        inside = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start = np.repeat(offsets[:-1], parts) + inside * SEGMENT
-        size = np.minimum(SEGMENT, np.repeat(size, parts) - inside * SEGMENT)
+    def _long_log_likelihood(self, symbols: np.ndarray) -> float:
+        """The same for one long sequence: all segments' transition matrices at once, then their product in order."""
+        states = len(self.start)
+        state = self.start * self.emit[symbols[0]]
+        total, rest = np.log(state.sum()), symbols[1:]
+        state = state / state.sum()
+        whole = len(rest) // SEGMENT
+        segments = rest[:whole * SEGMENT].reshape(whole, SEGMENT)
+        across, logs = np.tile(np.eye(states), (whole, 1, 1)), np.zeros(whole)
+        for step in range(SEGMENT):
+            across = (across.reshape(-1, states) @ self.move).reshape(across.shape) * self.emit[segments[:, step]][:, None]
+            scale = across.sum(axis=(1, 2))
+            across, logs = across / scale[:, None, None], logs + np.log(scale)
+        for matrix in across:
+            state = state @ matrix
+            total += np.log(state.sum())
+            state = state / state.sum()
+        for symbol in rest[whole * SEGMENT:]:
+            state = state @ self.move * self.emit[symbol]
+            total += np.log(state.sum())
+            state = state / state.sum()
+        return total + logs.sum()
+
+    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected starts, transitions and emissions, and the log probability of all sequences.
+
+        Long sequences are cut into segments that are worked on side by side.
+        Each takes in the :data:`CONTEXT` symbols before and after it, so the
+        states at its ends are those of the running text; every symbol and
+        transition still counts once, and starts only where a text starts.
+        """
+        length = np.diff(offsets)
+        parts = -(-length // SEGMENT)
+        at = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * SEGMENT
+        length, text = np.repeat(length, parts), np.repeat(offsets[:-1], parts)
+        low = np.maximum(at - CONTEXT, 0)
+        size = np.minimum(at + SEGMENT + CONTEXT, length) - low
         order = np.argsort(-size, kind="stable")
-        start, size = start[order], size[order]
-        steps = list(self._forward(symbols, start, size))
+        start, size = (text + low)[order], size[order]
+        # steps of a segment that are its own
+        own, end = (at - low)[order], (np.minimum(at + SEGMENT, length) - low)[order]
+        usual = np.linalg.matrix_power(self.move, 1024)[0]
+        steps = list(self._forward(symbols, start, size, np.where((low[order] == 0)[:, None], self.start, usual)))
         moves, weights = np.zeros_like(self.move), np.zeros((len(symbols), len(self.start)))
-        later = np.ones((0, len(self.start)))
+        later, log = np.ones((0, len(self.start))), 0.0
         for step in range(len(steps) - 1, -1, -1):
-            state = steps[step][1]
+            emit, state, scale = steps[step]
             back = np.ones_like(state)
             if len(later):
-                moves += state[:len(later)].T @ later
+                counts = (own[:len(later)] <= step + 1) & (step + 1 < end[:len(later)])
+                moves += state[:len(later)].T @ (later * counts[:, None])
                 back[:len(later)] = later @ self.move.T
-            weights[start[:len(state)] + step] = state * back
-            later = steps[step][0] * back / steps[step][2][:, None]
-        first = weights[start].sum(axis=0) if len(start) else np.zeros(len(self.start))
+            counts = (own[:len(state)] <= step) & (step < end[:len(state)])
+            weights[(start[:len(state)] + step)[counts]] = (state * back)[counts]
+            log += np.log(scale[counts]).sum()
+            later = emit * back / scale[:, None]
         emissions = np.stack([np.bincount(symbols, weights[:, k], len(self.emit)) for k in range(len(self.start))], axis=1)
-        return first, moves * self.move, emissions
+        return weights[offsets[:-1]].sum(axis=0), moves * self.move, emissions, log
 
 
 def _sequences(batch: pa.RecordBatch, end: int, size: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray, pa.RecordBatch]]:
@@ -196,50 +245,65 @@ def _sequences(batch: pa.RecordBatch, end: int, size: int = 1_000_000) -> Iterat
         yield np.concatenate(texts).astype(np.int64), np.r_[0, np.cumsum(list(map(len, texts)))], group
 
 
-def train(encoded: DataFrame, lexicon: Lexicon, states: int = 8, rounds: int = 5, smoothing: float = 100.0) -> HiddenMarkovModel:
+def train(encoded: DataFrame, lexicon: Lexicon, states: int = 8, rounds: int = 20, gain: float = 0.02,
+          smoothing: float = 100.0) -> HiddenMarkovModel:
     """Baum-Welch: in each round all texts' expected counts are summed on the cluster and give the next model.
 
-    A table of one row per symbol, whose number the lexicon bounds, reaches
-    the driver.  ``smoothing`` tokens spread by the corpus's shares are added
-    to each state's emissions.
+    One text in twenty only tests the models.  Training ends when a round
+    raises their log probability by less than ``gain`` per token, or after
+    ``rounds``.  A table of one row per symbol, whose number the lexicon
+    bounds, reaches the driver.  ``smoothing`` tokens spread by the corpus's
+    shares are added to each state's emissions.
     """
     shares, end = lexicon.shares(), lexicon.end
-    model = HiddenMarkovModel.initial(shares, states)
+    model, best, reached = HiddenMarkovModel.initial(shares, states), None, -np.inf
     names = [f"s{k}" for k in range(states)]
+    texts = encoded.select("symbols", (F.pmod(F.xxhash64("doc_id"), F.lit(20)) == 0).alias("tests"))
     for _ in range(rounds):
         def run(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((end + 2 + states, states))
+            total = np.zeros((end + 3 + states, states))
             for batch in batches:
-                for symbols, offsets, _ in _sequences(batch, end):
-                    first, moves, emissions = model.expected_counts(symbols, offsets)
-                    total += np.vstack([emissions, first[None], moves])
+                for rows in (batch.filter(batch["tests"]), batch.filter(pc.invert(batch["tests"]))):
+                    for symbols, offsets, group in _sequences(rows, end):
+                        first, moves, emissions, log = model.expected_counts(symbols, offsets)
+                        if group["tests"][0].as_py():
+                            total[-1, :2] += log, len(symbols)
+                        else:
+                            total[:-1] += np.vstack([emissions, first[None], moves])
             some = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, total[some].T)], ["place", *names])
 
-        sums = (encoded.select("symbols").mapInArrow(run, "place long, " + ", ".join(f"{name} double" for name in names))
+        sums = (texts.mapInArrow(run, "place long, " + ", ".join(f"{name} double" for name in names))
                 .groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toPandas())
-        total = np.zeros((end + 2 + states, states))
+        total = np.zeros((end + 3 + states, states))
         total[sums["place"]] = sums[names]
+        log, tested = total[-1, :2]
+        if tested:
+            if log / tested < reached + gain:
+                return model if log / tested > reached else best
+            best, reached = model, log / tested
         emit = total[:end + 1] + smoothing * shares[:, None]
-        start, move = total[end + 1] + 1, total[end + 2:] + 1
+        start, move = total[end + 1] + 1, total[end + 2:-1] + 1
         model = HiddenMarkovModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
     return model
 
 
-def score_held_out(docs: DataFrame, states: int = 8, rounds: int = 5, max_words: int = 50_000) -> DataFrame:
+def score_held_out(docs: DataFrame, states: int = 8, rounds: int = 20) -> DataFrame:
     """Log10 probability of every text under a model learnt from four fifths of the ids.
 
     Tokens are the words with A-Z in lower case and one end per text; a NULL
     text has only its end.  Returns ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (every token by its smoothed training count alone) and ``score`` (the
-    hidden Markov model).  Counts of words beyond the ``max_words`` most
-    frequent, which no text holds in large numbers, are looked up by a join.
+    hidden Markov model).  Counts of words beyond the most frequent ones
+    (:func:`frequent_words`) are looked up by a join.  Rows that repeat an id
+    or have none are scored one by one, the latter as training texts; an
+    empty table gives an empty result.
     """
     flag = held_out(F.col("doc_id"), 1)
     training = docs.where(~flag)
     vocabulary = saved(count_words(training), "word-counts")
-    lexicon_ = lexicon(vocabulary, training.count(), max_words)
+    lexicon_ = lexicon(vocabulary, training.count())
     encoded = saved(encode(docs, lexicon_, flag).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
     model = train(encoded.where("not held_out"), lexicon_, states, rounds)
     end = lexicon_.end
