@@ -52,8 +52,9 @@ class Pieces:
         branch = self.hash[first] >> np.uint64(64 - _WORD_BITS) << np.uint64(32 - _WORD_BITS)
         return first, (whole >> np.uint64(32 + _WORD_BITS) | branch).astype(np.uint32)
 
-    def words(self) -> list[str]:
-        return self._bytes.decode().split()
+    def words(self) -> list[bytes]:
+        """All words; only ASCII space parts them, so other spaces and control characters belong to words."""
+        return self._bytes.split()
 
 
 def _frequent_marks(texts: DataFrame, sizes: tuple[int, ...], marks: np.ndarray | None, least: int) -> np.ndarray:
@@ -102,10 +103,10 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> Data
     marks.append(_frequent_marks(texts, tuple(range(3, longest + 1)), marks[1], least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branches: dict[tuple[int, str], dict[str, int]] = {}
+        branches: dict[tuple[int, str], dict[bytes, int]] = {}
         held = 0
 
-        def add(branch: int, lang: str, phrase: str, times: int) -> int:
+        def add(branch: int, lang: str, phrase: bytes, times: int) -> int:
             """Count a phrase; returns 1 if it is new."""
             counts = branches.setdefault((branch, lang), {})
             before = counts.get(phrase)
@@ -113,7 +114,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> Data
             return before is None
 
         def runs() -> pa.RecordBatch:
-            rows = [(*key, "\n".join(order := sorted(counts)), np.array([counts[phrase] for phrase in order], np.int64).tobytes())
+            rows = [(*key, b"\n".join(order := sorted(counts)), np.array([counts[phrase] for phrase in order], np.int64).tobytes())
                     for key, counts in branches.items()]
             columns = zip(*rows) if rows else [()] * 4
             return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
@@ -124,13 +125,13 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> Data
                 pieces = Pieces(group["text"], group["lang"].to_pylist())
                 words, languages = pieces.words(), pieces.languages
                 for text, number in enumerate(np.bincount(pieces.text, minlength=len(group)).tolist()):
-                    held += add(0, languages[text], "", number)
+                    held += add(0, languages[text], b"", number)
                 for size in range(1, longest + 1):
                     first, ids = pieces.phrases(size)
                     wanted = np.flatnonzero(marked(marks[min(size, 3) - 1], ids))
                     first, branch = first[wanted], (ids[wanted] >> np.uint32(LOW_BITS)).tolist()
                     for at, text, part in zip(first.tolist(), pieces.text[first].tolist(), branch):
-                        held += add(part, languages[text], " ".join(words[at:at + size]) if size > 1 else words[at], 1)
+                        held += add(part, languages[text], b" ".join(words[at:at + size]) if size > 1 else words[at], 1)
                 if held > 1_000_000:
                     yield runs()
                     branches.clear()
@@ -189,7 +190,8 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, best: int =
         "right", F.array_join(F.slice(words, F.col("k") + 1, F.col("size")), " "))
     cuts = (cuts.join(part.select("lang", F.col("phrase").alias("left"), F.col("count").alias("l")), ["lang", "left"])
             .join(part.select("lang", F.col("phrase").alias("right"), F.col("count").alias("r")), ["lang", "right"]))
-    score = F.floor(_exact(F.col("a")) * 2_000_000 / (_exact(F.col("l")) + _exact(F.col("r")))).cast("long")
+    # whole-number division, as a rounded quotient could reach the next whole number
+    score = F.expr("cast(a as decimal(20,0)) * 2000000 div (cast(l as decimal(20,0)) + cast(r as decimal(20,0)))")
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
     inner = some.where("size > 2").select("lang", "size", words.alias("words"), F.col("a").alias("longer"),

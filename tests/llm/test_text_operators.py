@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from orderlens.llm import (decontaminate, hmm, lines, packing, quality, rules, simhash, substring,
+from orderlens.llm import (decontaminate, hmm, lines, packing, phrases, quality, rules, simhash, substring,
                            toxicity, warc)
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "té") for b in ("ban", "dor", "fel", "gim", "hup")]
@@ -259,6 +260,39 @@ def test_every_trusted_document_counts(spark):
     assert not rules.log_ratios(rows, rows).any()
 
 
+def plain_collocations(rows, least):
+    """Collocations of ``rows`` (language and text), counted phrase by phrase."""
+    counts, totals, found = Counter(), Counter(), []
+    for lang, text in rows:
+        small = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        for piece in re.split("[.,;:!?\n-\r]", small):
+            words = re.findall("[^ \t]+", piece)
+            totals[lang or "und"] += len(words)
+            counts.update((lang or "und", *words[i:i + size]) for size in range(1, 5) for i in range(len(words) - size + 1))
+    often = {phrase: a for phrase, a in counts.items() if a >= least and len(phrase) > 2}
+    for (lang, *words), a in often.items():
+        score, _, left, right = min((2_000_000 * a // (l + r), k, l, r) for k in range(1, len(words)) for l, r in [
+            (counts[(lang, *words[:k])], counts[(lang, *words[k:])])])
+        if not any(other[0] == lang and len(other) > len(words) + 1 and 100 * b >= 80 * a and any(
+                list(other[i:i + len(words)]) == words for i in range(1, len(other) - len(words) + 1)) for other, b in often.items()):
+            found.append((lang, " ".join(words), a, left, right, totals[lang], score))
+    return found
+
+
+def test_collocations_match_plain_counts_whatever_spaces_words_hold(spark):
+    # made-up words with no-break, wide and control characters that part no words
+    odd = np.array([*WORDS[:6], "Ka\u00a0lo", "mi\u2003nu", "\u3000", "re\x1cso", "\x85", "x\x1f", "ÉTÉ"])
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.choice(odd, 40)) + rng.choice([". ", "\n", "\t", " "]) + " ".join(rng.choice(odd[:4], 9)) for _ in range(60)]
+    rows = [((None, "en", "und")[i % 3], text) for i, text in enumerate(texts)] + [("en", None), ("fr", "")]
+    found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=5).collect()
+    expected = plain_collocations(rows, 5)
+    assert len(expected) > 50
+    expected.sort(key=lambda row: (row[0], -row[6], -row[2], row[1].encode()))
+    ordered = sorted(found, key=lambda row: (row["lang"], row["rank"]))
+    assert [tuple(row[name] for name in ("lang", "phrase", "a", "l", "r", "n", "score")) for row in ordered] == expected
+
+
 @pytest.mark.parametrize("run", [simhash.near_duplicates, substring.remove_repeats, lines.remove_repeated_lines, hmm.score_held_out])
 def test_empty_tables_give_empty_results(docs, run):
     assert run(docs.limit(0).select("doc_id", "text")).count() == 0
