@@ -22,6 +22,11 @@ def prose(seed: int, count: int) -> str:
     return " ".join(np.random.default_rng(seed).choice(WORDS, count))
 
 
+def own_word(*numbers: int) -> str:
+    """A made-up word for some numbers, without digits, as lines are compared without their values."""
+    return "x".join(map(str, numbers)).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """Made-up documents: copies, a shared passage, a long text, empty, NULL and repeated rows."""
@@ -117,6 +122,15 @@ def test_similar_lines_meet_beside_unlike_ones_with_the_same_words(spark):
     assert {row["doc_id"] for row in lines.repeated_lines(rows).collect()} == expected
 
 
+def test_lines_with_as_many_edits_as_allowed_always_meet(spark):
+    texts = []
+    for seed in range(60):
+        line = prose(seed + 400, 50).split()
+        texts += [" ".join(line), " ".join(own_word(seed, at) if at % 5 == 2 else word for at, word in enumerate(line))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row["doc_id"] for row in lines.repeated_lines(rows).collect()} == set(range(1, 120, 2))
+
+
 def test_similar_rows_of_numbers_are_linked(spark):
     texts = [f"{'7 ' * 12}{prose(seed, 8)}{end}" for seed in range(12) for end in ("", " total")]
     expected = lines_that_go([text.replace("7", "0") for text in texts], 0.8)
