@@ -59,6 +59,16 @@ def test_lines_of_repeated_rows_and_empty_tables(spark):
     assert lines.repeated_lines(rows.limit(0)).count() == 0
 
 
+def test_similar_lines_go_however_many_others_share_most_words(spark):
+    core, letters, texts = prose(70, 37), str.maketrans("0123456789", "abcdefghij"), []
+    for seed in range(60):
+        own = [f"{seed}x{at}".translate(letters) for at in range(13)]
+        texts += [f"{core} {' '.join(own)}", f"{core} {' '.join(word if at % 3 else word + 'q' for at, word in enumerate(own))}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {row["doc_id"]: row["text"] for row in corpus_pipeline.remove_repeated_lines(spark, rows, "").collect()}
+    assert left == {i: "" if i % 2 else text for i, text in enumerate(texts)}
+
+
 def test_trusted_share_matches_plain_counts(spark):
     rows = spark.createDataFrame([(i, prose(i, 30), "x") for i in range(40)] + [(3, prose(3, 30), "x"), (None, "a b", "x")], "doc_id long, text string, bucket string")
     trusted = rows.where("doc_id % 4 = 1").select("doc_id")
