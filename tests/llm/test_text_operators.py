@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from orderlens.llm import (decontaminate, hmm, lines, packing, phrases, quality, rules, simhash, substring,
+from orderlens.llm import (decontaminate, hmm, lines, marks, packing, phrases, quality, rules, simhash, substring,
                            toxicity, warc)
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "té") for b in ("ban", "dor", "fel", "gim", "hup")]
@@ -131,6 +131,32 @@ def test_lines_with_as_many_edits_as_allowed_always_meet(spark):
     assert {row["doc_id"] for row in lines.repeated_lines(rows).collect()} == set(range(1, 120, 2))
 
 
+def test_marks_of_common_runs_stay_small(spark):
+    def ids(batches):
+        yield from marks.counted((np.repeat(np.uint32([7 << 20, 9 << 20, 11 << 20]), [1, 2, 5]) for _ in batches), 4096)
+
+    found = marks.bitmaps(spark.range(1, numPartitions=1).mapInArrow(ids, marks.RUN_COLUMNS), lines.STEPS)
+    assert [marks.marked(step, np.uint32([7 << 20, 9 << 20, 11 << 20])).tolist() for step in found[:3]] == [
+        [False, True, True], [False, False, True], [False, False, False]]
+    assert sum(step.nbytes for step in found) < 32_000_000
+
+
+def test_long_unlike_lines_are_told_apart_by_their_neighbouring_words():
+    class Word(str):
+        """A word that counts how often it is compared."""
+        compared = 0
+        __hash__ = str.__hash__
+
+        def __eq__(self, other):
+            Word.compared += 1
+            return str.__eq__(self, other)
+
+    rng = np.random.default_rng(8)
+    one, two = ([Word(word) for word in rng.choice(WORDS, 1000)] for _ in range(2))
+    assert lines.edit_distance(one, two, 200) == 201
+    assert Word.compared < 20_000
+
+
 def test_similar_rows_of_numbers_are_linked(spark):
     texts = [f"{'7 ' * 12}{prose(seed, 8)}{end}" for seed in range(12) for end in ("", " total")]
     expected = lines_that_go([text.replace("7", "0") for text in texts], 0.8)
