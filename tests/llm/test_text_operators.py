@@ -157,6 +157,33 @@ def test_long_unlike_lines_are_told_apart_by_their_neighbouring_words():
     assert Word.compared < 20_000
 
 
+def test_lines_that_only_share_pairs_of_words_are_not_compared(spark, monkeypatch):
+    save, tables = lines.saved, {}
+
+    def saved(df, purpose):
+        tables.setdefault(purpose, save(df, purpose))
+        return tables[purpose] if purpose == "lines" else save(df, purpose)
+
+    monkeypatch.setattr(lines, "saved", saved)
+    rows = spark.createDataFrame([(seed, prose(seed + 800, 40)) for seed in range(60)], "doc_id long, text string")
+    assert lines.repeated_lines(rows).count() == 0
+    assert tables["lines"].where("size(keys) > 0").count() == 0
+
+
+def test_bounds_of_the_edit_distance_hold():
+    rng = np.random.default_rng(5)
+    pairs = []
+    for size in rng.integers(1, 40, 200):
+        one = rng.integers(0, 20, size)
+        two = np.delete(np.where(rng.random(size) < 0.1, 21, one), rng.integers(0, size))
+        pairs.append((one, two if len(two) else one))
+    (one, one_ends), (two, two_ends) = ((np.concatenate(side).astype(np.uint64) << np.uint64(56), np.cumsum([0, *map(len, side)])) for side in zip(*pairs))
+    exact = np.array([lines.edit_distance(a.tolist(), b.tolist(), 99) for a, b in pairs])
+    most = lines._few_edits(one, one_ends, two, two_ends)
+    least = np.abs(lines._word_counts(one, one_ends) - lines._word_counts(two, two_ends)).sum(1) / 2
+    assert (least <= exact).all() and (exact <= most).all() and (exact == most).mean() > 0.8
+
+
 def test_similar_rows_of_numbers_are_linked(spark):
     texts = [f"{'7 ' * 12}{prose(seed, 8)}{end}" for seed in range(12) for end in ("", " total")]
     expected = lines_that_go([text.replace("7", "0") for text in texts], 0.8)
