@@ -157,6 +157,25 @@ def test_long_unlike_lines_are_told_apart_by_their_neighbouring_words():
     assert Word.compared < 20_000
 
 
+def test_lines_of_other_lengths_with_too_many_own_words_are_not_compared(spark, monkeypatch):
+    save, pairs = lines.saved, []
+
+    def saved(df, purpose):
+        df = save(df, purpose)
+        if purpose == "line-pairs":
+            pairs.append(df.count())
+        return df
+
+    monkeypatch.setattr(lines, "saved", saved)
+    texts = []
+    for seed in range(20):
+        shared = " ".join(own_word(seed, at) for at in range(58))
+        texts += [" ".join(own_word(100 + 2 * seed + more, at) for at in range(own)) + f" {shared}" for more, own in enumerate((22, 10))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert lines.repeated_lines(rows).count() == 0
+    assert sum(pairs) <= 2
+
+
 def test_lines_that_only_share_pairs_of_words_are_not_compared(spark, monkeypatch):
     save, tables = lines.saved, {}
 
