@@ -141,6 +141,22 @@ def test_marks_of_common_runs_stay_small(spark):
     assert sum(step.nbytes for step in found) < 32_000_000
 
 
+def test_few_marks_reach_the_driver_in_few_bytes(spark, monkeypatch):
+    frames, sizes = type(spark.range(1)), []
+    collect = frames.toArrow
+
+    def to_arrow(df):
+        table = collect(df)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frames, "toArrow", to_arrow)
+    runs = spark.range(1, numPartitions=1).mapInArrow(
+        lambda batches: marks.counted((np.arange(1024, dtype=np.uint32) << np.uint32(22) for _ in batches), 4096), marks.RUN_COLUMNS)
+    assert marks.marked(marks.bitmaps(runs, lines.STEPS)[0], np.uint32([1 << 22])).tolist() == [False]
+    assert sum(sizes) < 1_000_000
+
+
 def test_long_unlike_lines_are_told_apart_by_their_neighbouring_words():
     class Word(str):
         """A word that counts how often it is compared."""
