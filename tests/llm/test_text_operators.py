@@ -157,6 +157,13 @@ def test_few_marks_reach_the_driver_in_few_bytes(spark, monkeypatch):
     assert sum(sizes) < 1_000_000
 
 
+def test_lines_with_many_common_keys_meet_once(spark):
+    rows = [(line, [100 + line, *range(1000, 1030)], 1, line) for line in range(6)]
+    met = lines._meetings(spark.createDataFrame(rows, "one long, keys array<long>, members long, component long"))
+    pairs = [tuple(sorted((row["one"], row["two"]))) for row in met.where("not again").collect()]
+    assert sorted(pairs) == [(a, b) for a in range(6) for b in range(a + 1, 6)]
+
+
 def test_long_unlike_lines_are_told_apart_by_their_neighbouring_words():
     class Word(str):
         """A word that counts how often it is compared."""
